@@ -1,7 +1,8 @@
 """Reference SQL for the queries whose result plain SQL can state.
 
-Each ``<query>.sql`` file here is DuckDB SQL over the raw archive tables
-registered as views under their own names; the tests run it next to the
+Each ``<query>.sql`` file here is the final SELECT of a DuckDB query over
+the raw archive tables registered as views under their own names, preceded
+by the staging CTEs of ``_staging.sql``; the tests run it next to the
 Spark job of the same name and compare the two results as multisets.
 """
 
@@ -11,8 +12,11 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
+    """Query name to its full SQL: the shared staging CTEs, then the query."""
+    files = resources.files(__name__)
+    prelude = files.joinpath("_staging.sql").read_text()
     out = {}
-    for f in resources.files(__name__).iterdir():
-        if f.name.endswith(".sql"):
-            out[f.name[:-4]] = f.read_text()
+    for f in files.iterdir():
+        if f.name.endswith(".sql") and not f.name.startswith("_"):
+            out[f.name[:-4]] = prelude + "\n" + f.read_text()
     return out

@@ -3,8 +3,9 @@ a lazy DataFrame with the job's documented columns.
 
 ``data_dir`` holds the raw archive tables as Parquet (``weather_responses``,
 ``availability_responses``, ``availability_lines``, ``carpark_info_responses``,
-``feed_catalog``). Jobs that write tables (loads, exports, streams) live in
-:mod:`lotline.plans.loads` and :mod:`lotline.streaming`.
+``feed_catalog``). Jobs that write tables (loads, exports, streams) write
+under a fresh folder of the session's shared checkpoint folder and return
+what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -16,9 +17,13 @@ from pyspark.sql import functions as F
 
 from lotline import schemas
 from lotline.operators import calendar, dimensions, quality, stats
+from lotline.plans import loads
 from lotline.plans.archive import Archive
 from lotline.plans.staging import STAGED_COLUMNS
-from lotline.sources import flatten, landing, responses
+from lotline.plans.warehouse import Warehouse, with_load_date
+from lotline.session import run_dir
+from lotline.sources import files, flatten, landing, responses
+from lotline.streaming import ingest, quarantine
 
 REFRESH_TICK = dt.datetime(2024, 3, 25, 3, 0, 0)
 FACT_TABLES = ("carpark_availability", "temperature_events", "rainfall_events")
@@ -49,10 +54,10 @@ def response_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and responses that arrived more than one tick after their tick."""
     a = Archive(spark, data_dir)
-    files = landing.file_copies(a.availability_lines).select(
+    copies = landing.file_copies(a.availability_lines).select(
         F.lit("availability_lines").alias("source"), F.col("file_name").alias("item"),
         F.col("landed_at").alias("arrived_at"), "batch_ts")
-    parts = [files]
+    parts = [copies]
     for name, df in (("weather_responses", a.weather_responses),
                      ("availability_responses", a.availability_responses),
                      ("carpark_info_responses", a.carpark_info_responses)):
@@ -417,3 +422,87 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.count_non_null(Archive(spark, data_dir).raw_tables())
+
+
+# ---------------------------------------------------------------- loads, files and streams
+# These write tables under a fresh folder in the session's shared checkpoint
+# folder and return what they wrote, read back.
+
+def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every tick into the warehouse; rows per fact table and day."""
+    return loads.history_backfill(spark, data_dir, run_dir(spark, "history_backfill"))
+
+
+def run_tick(spark: SparkSession, data_dir: str, tick: str = "20240325T030000") -> DataFrame:
+    """Load one tick into a warehouse and return its fact reconciliation."""
+    return loads.run_tick(spark, data_dir, run_dir(spark, "run_tick"), tick)
+
+
+def fact_tick_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Idempotent fact load from landed copies; the resulting fact rows."""
+    return loads.fact_tick_replace(spark, data_dir, run_dir(spark, "fact_tick_replace"))
+
+
+def clustered_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The availability fact written by day, sorted by time and car park."""
+    root = run_dir(spark, "clustered_fact_write")
+    wh = Warehouse(spark, root)
+    fact = with_load_date(Archive(spark, data_dir).history).select(
+        "date_time", "carpark_id", "lots_available", "region", "batch_ts", "load_date")
+    wh.write_days("carpark_availability", fact, sort_by=("date_time", "carpark_id"))
+    return wh.read("carpark_availability").select(
+        "load_date", "date_time", "carpark_id", "lots_available")
+
+
+def availability_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged availability landed as CSV per region and tick, read back."""
+    root = run_dir(spark, "availability_csv_export")
+    files.write_availability_csv(Archive(spark, data_dir).history, root)
+    return files.read_availability_csv(spark, root)
+
+
+def weather_landing_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged weather landed as CSV per feed, region and tick, loaded back."""
+    root = run_dir(spark, "weather_landing_roundtrip")
+    files.write_weather_csv(Archive(spark, data_dir).weather, root)
+    return files.read_weather_csv(spark, root)
+
+
+def json_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected availability bodies saved as files, scanned with a declared
+    schema and flattened."""
+    root = run_dir(spark, "json_file_scan")
+    a = Archive(spark, data_dir)
+    files.write_json_snapshots(responses.selected_availability(a.availability_responses), root)
+    return flatten.availability(files.read_json_snapshots(spark, root))
+
+
+_INGEST_TABLES = ("availability_lines", "availability_responses", "weather_responses")
+
+
+def tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the archive's arrivals into a warehouse; rows per table and day."""
+    root = run_dir(spark, "tick_ingest")
+    q = ingest.start_ingest(spark, ingest.archive_sources(data_dir, _INGEST_TABLES),
+                            f"{root}/warehouse", f"{root}/checkpoint")
+    q.awaitTermination()
+    return loads.loaded_rows(Warehouse(spark, f"{root}/warehouse"))
+
+
+def incremental_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream availability arrivals, keeping the daily summary current."""
+    root = run_dir(spark, "incremental_daily_stats")
+    q = ingest.start_ingest(spark, ingest.archive_sources(data_dir, _INGEST_TABLES[:2]),
+                            f"{root}/warehouse", f"{root}/checkpoint")
+    q.awaitTermination()
+    return Warehouse(spark, f"{root}/warehouse").read("daily_carpark_stats")
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all arrivals, quarantining failed attempts and rejected files."""
+    root = run_dir(spark, "stream_quarantine")
+    tables = (*_INGEST_TABLES, "carpark_info_responses")
+    q, store = quarantine.start_quarantine(spark, ingest.archive_sources(data_dir, tables),
+                                           f"{root}/store", f"{root}/checkpoint")
+    q.awaitTermination()
+    return store.read()

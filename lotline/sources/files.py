@@ -15,7 +15,10 @@ from lotline import schemas
 from lotline.functions.text import loose_number, strict_int
 from lotline.functions.timefmt import csv_time_text, parse_tick, strict_landed_time, tick_text
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
+# Text is written and read as it is: no trimming of spaces, NULL as an empty
+# field, quotes doubled inside quoted fields.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TICK_IN_PATH = r"(?:tick=|_)(\d{8}T\d{6})"
 
 

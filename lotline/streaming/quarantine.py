@@ -73,7 +73,7 @@ class Quarantine:
             .checkpoint(eager=True)
         if days.isEmpty():
             return
-        stored = self.lines.read().join(days, "load_date", "left_semi")
+        stored = self.lines.read(days)
         (rejected_copies(from_envelope(stored, "availability_lines"))
          .withColumn("landed_date", F.to_date("arrived_at"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

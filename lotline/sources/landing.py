@@ -104,11 +104,47 @@ class LandedLoad:
     accepted: DataFrame
 
 
-def _bind(raw: Column, index: Column | int) -> Column:
-    """The value of field ``index`` (0-based, may be a column)."""
+def _field(values: Column, index: Column | int) -> Column:
+    """Field ``index`` (0-based, may be a column) of the cleaned field array."""
     if isinstance(index, int):
-        return csv_value(F.try_element_at(raw, F.lit(index + 1)))
-    return F.when(index >= 0, csv_value(F.try_element_at(raw, index + F.lit(1))))
+        return F.try_element_at(values, F.lit(index + 1))
+    return F.when(index >= 0, F.try_element_at(values, index + F.lit(1)))
+
+
+def _parse(t: DataFrame, headers: DataFrame | None) -> DataFrame:
+    """Parse every line of every copy. Header lines and empty lines are kept
+    (flagged ``_data = false``) so one pass serves both the verdict and the
+    rows. The parse is staged in small projections (split, clean, pick) so
+    each step is compiled once and no field's cleanup is repeated."""
+    data = (F.col("line_no") > 1) & (F.col("text") != "")
+    step = t.select(*COPY_KEY, "line_no", "text", data.alias("_data"),
+                    csv_split(F.col("text")).alias("_raw"))
+    step = step.select(*COPY_KEY, "line_no", "text", "_data",
+                       (csv_well_formed(F.col("text"), F.col("_raw"))
+                        & (F.size("_raw") == 5)).alias("_shape_ok"),
+                       F.transform("_raw", csv_value).alias("_v"))
+    if headers is not None:
+        step = step.join(headers, list(COPY_KEY), "left")
+        idx = [F.col(f"_i{k}") for k in range(5)]
+    else:
+        idx = list(range(5))
+    v = F.col("_v")
+    step = step.select(
+        *COPY_KEY, "line_no", "text", "_data", "_shape_ok",
+        *[_field(v, idx[k]).alias(f"_f{k}") for k in range(5)])
+    date_time = strict_landed_time(F.col("_f0"))
+    step = step.select(
+        *COPY_KEY, "line_no", "text", "_data", "_shape_ok", date_time.alias("date_time"),
+        F.col("_f1").alias("carpark_id"), F.col("_f2").alias("lot_type"),
+        F.col("_f3").alias("_lots_available"), F.col("_f4").alias("_total_lots"))
+    reason = (
+        F.when(~F.col("_data"), F.lit(None))
+        .when(~F.col("_shape_ok"), F.lit(WRONG_FIELD_COUNT))
+        .when(F.col("date_time").isNull(), F.lit(BAD_DATE_TIME))
+        .when(is_bad_int(F.col("_lots_available")) | is_bad_int(F.col("_total_lots")),
+              F.lit(BAD_COUNT))
+    )
+    return step.withColumn("_reason", reason.cast("string"))
 
 
 def load(lines: DataFrame, bind: str = "position", copies: str = "latest") -> LandedLoad:
@@ -126,52 +162,24 @@ def load(lines: DataFrame, bind: str = "position", copies: str = "latest") -> La
         raise ValueError(f"copies must be 'latest' or 'all', not {copies!r}")
 
     t = _text(lines)
-    data = t.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    data = data.withColumn("_raw", csv_split(F.col("text")))
-
+    headers = None
     if bind == "header":
+        names = _header_values(F.col("text"))
         headers = t.where(F.col("line_no") == 1).select(
-            *COPY_KEY, F.col("text").alias("_header"))
-        names = _header_values(F.col("_header"))
-        headers = headers.select(
-            *COPY_KEY,
-            F.coalesce(_is_permuted_header(F.col("_header")), F.lit(False)).alias("_header_ok"),
+            *COPY_KEY, F.col("text").alias("_header"),
+            F.coalesce(_is_permuted_header(F.col("text")), F.lit(False)).alias("_header_ok"),
             *[(F.array_position(names, n) - 1).cast("int").alias(f"_i{k}")
-              for k, n in enumerate(LANDED_HEADER)],
-        )
-        data = data.join(headers, list(COPY_KEY), "left")
-        idx = [F.col(f"_i{k}") for k in range(5)]
-    else:
-        idx = list(range(5))
+              for k, n in enumerate(LANDED_HEADER)])
+    parsed = _parse(t, headers)
 
-    raw = F.col("_raw")
-    shape_ok = csv_well_formed(F.col("text"), raw) & (F.size(raw) == 5)
-    parsed = data.select(
-        *COPY_KEY, "line_no", "text",
-        shape_ok.alias("_shape_ok"),
-        strict_landed_time(_bind(raw, idx[0])).alias("date_time"),
-        _bind(raw, idx[0]).alias("_date_text"),
-        _bind(raw, idx[1]).alias("carpark_id"),
-        _bind(raw, idx[2]).alias("lot_type"),
-        _bind(raw, idx[3]).alias("_lots_available"),
-        _bind(raw, idx[4]).alias("_total_lots"),
-    )
-    reason = (
-        F.when(~F.col("_shape_ok"), F.lit(WRONG_FIELD_COUNT))
-        .when(F.col("date_time").isNull(), F.lit(BAD_DATE_TIME))
-        .when(is_bad_int(F.col("_lots_available")) | is_bad_int(F.col("_total_lots")),
-              F.lit(BAD_COUNT))
-    )
-    parsed = parsed.withColumn("_reason", reason)
-
-    verdict = _verdicts(t, parsed, bind)
+    verdict = _verdicts(parsed, headers)
     if copies == "latest":
         latest = Window.partitionBy("file_name")
         verdict = verdict.withColumn("_last", F.max("landed_at").over(latest)) \
             .where(F.col("landed_at") == F.col("_last")).drop("_last")
-    accepted = verdict.where(F.col("reason").isNull()).select(*COPY_KEY)
+    accepted = verdict.where(~F.col("_rejected")).select(*COPY_KEY)
 
-    rows = parsed.join(accepted, list(COPY_KEY), "left_semi").select(
+    rows = parsed.where(F.col("_data")).join(accepted, list(COPY_KEY), "left_semi").select(
         name_region(F.col("file_name")).alias("region"),
         name_tick(F.col("file_name")).alias("batch_ts"),
         "date_time", "carpark_id", "lot_type",
@@ -179,31 +187,38 @@ def load(lines: DataFrame, bind: str = "position", copies: str = "latest") -> La
         strict_int(F.col("_total_lots")).alias("total_lots"),
         "file_name", "line_no", "landed_at",
     )
-    rejected = verdict.where(F.col("reason").isNotNull()).select(
-        "file_name", "landed_at", "reason", "first_bad_line_no", "first_bad_line")
+    bad_lines = parsed.select(*COPY_KEY, F.col("line_no").alias("_first_bad"),
+                              F.col("_reason").alias("_line_reason"),
+                              F.col("text").alias("_line_text"))
+    rejected = verdict.where(F.col("_rejected")).join(
+        bad_lines, [*COPY_KEY, "_first_bad"], "left").select(
+        *COPY_KEY,
+        F.when(~F.col("_header_ok"), F.lit(BAD_HEADER)).otherwise(F.col("_line_reason"))
+        .alias("reason"),
+        F.when(~F.col("_header_ok"), F.lit(1)).otherwise(F.col("_first_bad"))
+        .alias("first_bad_line_no"),
+        F.when(~F.col("_header_ok"), F.col("_header")).otherwise(F.col("_line_text"))
+        .alias("first_bad_line"),
+    )
     accepted_ticks = accepted.select(
         *COPY_KEY, name_region(F.col("file_name")).alias("region"),
         name_tick(F.col("file_name")).alias("batch_ts"))
     return LandedLoad(rows=rows, rejected=rejected, accepted=accepted_ticks)
 
 
-def _verdicts(text: DataFrame, parsed: DataFrame, bind: str) -> DataFrame:
-    """One row per copy: reason it is rejected (NULL if accepted) and its
-    first bad line. Every copy appears, header-only ones included."""
-    all_copies = text.groupBy(*COPY_KEY).agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("_header"))
-    bad = parsed.where(F.col("_reason").isNotNull()).groupBy(*COPY_KEY).agg(
-        F.min_by(F.struct("line_no", "text", "_reason"), F.col("line_no")).alias("_first"))
-    v = all_copies.join(bad, list(COPY_KEY), "left")
-    line_reason = F.col("_first._reason")
-    if bind == "header":
-        header_ok = F.coalesce(_is_permuted_header(F.col("_header")), F.lit(False))
-        reason = F.when(~header_ok, F.lit(BAD_HEADER)).otherwise(line_reason)
-        first_no = F.when(~header_ok, F.lit(1)).otherwise(F.col("_first.line_no"))
-        first_line = F.when(~header_ok, F.col("_header")).otherwise(F.col("_first.text"))
+def _verdicts(parsed: DataFrame, headers: DataFrame | None) -> DataFrame:
+    """One row per copy (header-only copies included): whether its header
+    binds, its first bad data line number, and whether it is rejected.
+
+    Only an integer minimum is aggregated, so this is a hash aggregate with
+    partial aggregation before the shuffle.
+    """
+    v = parsed.groupBy(*COPY_KEY).agg(
+        F.min(F.when(F.col("_reason").isNotNull(), F.col("line_no"))).alias("_first_bad"))
+    if headers is not None:
+        v = v.join(headers.select(*COPY_KEY, "_header", "_header_ok"), list(COPY_KEY), "left") \
+            .withColumn("_header_ok", F.coalesce(F.col("_header_ok"), F.lit(False)))
     else:
-        reason, first_no, first_line = line_reason, F.col("_first.line_no"), F.col("_first.text")
-    return v.select(
-        *COPY_KEY, reason.alias("reason"), first_no.alias("first_bad_line_no"),
-        first_line.alias("first_bad_line"),
-    )
+        v = v.withColumn("_header_ok", F.lit(True)).withColumn(
+            "_header", F.lit(None).cast("string"))
+    return v.withColumn("_rejected", ~F.col("_header_ok") | F.col("_first_bad").isNotNull())

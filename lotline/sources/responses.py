@@ -90,15 +90,17 @@ def latest_usable(labelled: DataFrame, keys=SNAPSHOT_KEYS) -> DataFrame:
     """The attempt each snapshot uses: ok or empty, latest fetched_at, then the
     larger response_id. Snapshots with no usable attempt give no row.
 
-    Failed attempts are dropped before the shuffle, and the window sorts only
-    the few attempts of one snapshot, so a hot feed or page cannot pile up in
-    one task beyond its own attempts.
+    Usable attempts are ranked first inside the window and unusable ones are
+    dropped after it: a filter on the outcome placed before the window would
+    be pushed below the parse and parse every body once more. The window
+    sorts only the few attempts of one snapshot.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("response_id").desc())
+    usable = F.col("outcome").isin(*USABLE)
+    w = Window.partitionBy(*keys).orderBy(
+        usable.desc(), F.col("fetched_at").desc(), F.col("response_id").desc())
     return (
-        labelled.where(F.col("outcome").isin(*USABLE))
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
+        labelled.withColumn("_rank", F.row_number().over(w))
+        .where((F.col("_rank") == 1) & usable)
         .drop("_rank")
     )
 

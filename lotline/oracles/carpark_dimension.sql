@@ -1,13 +1,4 @@
-, records AS (
-    SELECT s.batch_ts, s.page AS page_offset,
-           TRY_CAST(r.value ->> '_id' AS BIGINT) AS record_id,
-           r.value ->> 'car_park_no' AS carpark_id, r.value ->> 'address' AS carpark_location,
-           TRY_CAST(r.value ->> 'y_coord' AS DOUBLE) AS carpark_latitude,
-           TRY_CAST(r.value ->> 'x_coord' AS DOUBLE) AS carpark_longitude
-    FROM selected s, json_each(s.body, '$.result.records') r
-    WHERE s.feed = 'carpark_info'
-),
-one_record AS (
+, one_record AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY batch_ts, carpark_id
                                      ORDER BY page_offset DESC, record_id DESC) AS rn

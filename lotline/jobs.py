@@ -173,14 +173,17 @@ def availability_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 def availability_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability fact: time, car park and free lots of every staged row; lot types pool and repeats stay."""
     return Archive(spark, data_dir).availability_fact
 
 
 def temperature_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature fact: every staged temperature reading, unfiltered and undeduplicated."""
     return Archive(spark, data_dir).temperature_fact
 
 
 def rainfall_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rainfall fact: every staged rainfall reading, unfiltered and undeduplicated."""
     return Archive(spark, data_dir).rainfall_fact
 
 
@@ -203,10 +206,12 @@ def fact_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- calendar
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts of each distinct staged availability timestamp (ISO week, Sunday = 0)."""
     return Archive(spark, data_dir).time_dimension
 
 
 def time_dimension_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts repeated once per staged availability row, as a time table loaded straight from staging holds them."""
     return calendar.time_dimension(Archive(spark, data_dir).history, distinct=False)
 
 
@@ -218,15 +223,18 @@ def monthly_refresh_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def carpark_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total lots per car park and tick, summed over its lot entries, with the number of entries."""
     return dimensions.carpark_capacity(Archive(spark, data_dir).history)
 
 
 def carpark_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog fetch, one row per car park with the capacity staged at the fetch's tick."""
     a = Archive(spark, data_dir)
     return dimensions.carpark_dimension(a.carpark_records, a.history)
 
 
 def carpark_dimension_per_lot_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog records joined to every staged lot row of their tick: one row per match, so car parks repeat per lot entry."""
     a = Archive(spark, data_dir)
     return dimensions.carpark_dimension_per_lot_type(a.carpark_records, a.history)
 
@@ -238,10 +246,12 @@ def monthly_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations listed by the humidity feed at the latest refresh tick, one row per id."""
     return dimensions.station_dimension(Archive(spark, data_dir).humidity_stations)
 
 
 def station_dimension_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations listed by any weather feed at the latest refresh tick, one row per id."""
     return dimensions.station_dimension_all_feeds(Archive(spark, data_dir).all_feed_stations)
 
 
@@ -263,10 +273,12 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_stats_exact_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily free-lot statistics per car park with the mean as an untruncated double."""
     return stats.daily_stats(Archive(spark, data_dir).availability_fact, average="exact")
 
 
 def daily_stats_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily free-lot statistics per car park keeping the year apart."""
     return stats.daily_stats(Archive(spark, data_dir).availability_fact, with_year=True)
 
 
@@ -278,6 +290,7 @@ def daily_stats_snapshot_weighted(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def daily_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest, lowest and mean reading per feed, station and calendar day."""
     return stats.daily_weather_stats(Archive(spark, data_dir).weather)
 
 
@@ -298,19 +311,23 @@ def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct car parks and stations with staged readings per day."""
     a = Archive(spark, data_dir)
     return stats.count_distinct_keys(a.history, a.weather)
 
 
 def approx_daily_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of free lots per car park and day (rank error under 0.1% of n)."""
     return stats.approx_daily_quartiles(Archive(spark, data_dir).availability_fact)
 
 
 def approx_distinct_carparks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct reporting car parks per day."""
     return stats.approx_distinct_carparks(Archive(spark, data_dir).history)
 
 
 def repeated_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lot entries staged more than once in a tick, and how many distinct counts they carry."""
     return quality.repeated_reading_audit(Archive(spark, data_dir).history)
 
 
@@ -349,6 +366,7 @@ def reconcile_facts_on_date_time(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reconcile_carpark_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged catalog ids at the refresh tick against distinct ids in the rebuilt car-park dimension."""
     a = Archive(spark, data_dir)
     tick = a.catalog_refresh.select(F.col("refresh_ts").alias("batch_ts"))
     staged = a.carpark_records.join(F.broadcast(tick), "batch_ts", "left_semi") \
@@ -359,6 +377,7 @@ def reconcile_carpark_dimension(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reconcile_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged station ids at the refresh tick against ids in the station dimension."""
     a = Archive(spark, data_dir)
     refresh = calendar.latest_refresh_tick(a.humidity_stations)
     tick = refresh.select(F.col("refresh_ts").alias("batch_ts"))
@@ -370,6 +389,7 @@ def reconcile_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each model table; a table passes when it holds a row."""
     a = Archive(spark, data_dir)
     return quality.has_rows({
         "daily_carpark_stats": stats.daily_stats(a.availability_fact),
@@ -381,6 +401,7 @@ def has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs per staged column; date_time must hold none."""
     a = Archive(spark, data_dir)
     return quality.not_null_audit({
         "staging_carpark_availability": a.history.select(
@@ -393,6 +414,7 @@ def not_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated or NULL keys of carpark, weather_stations and time as loaded literally."""
     a = Archive(spark, data_dir)
     tick = a.catalog_refresh.select(F.col("refresh_ts").alias("batch_ts"))
     carpark = carpark_dimension_per_lot_type(spark, data_dir).join(
@@ -406,6 +428,7 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys missing from their dimension, with their fact row counts."""
     a = Archive(spark, data_dir)
     stations = station_dimension(spark, data_dir)
     carparks = monthly_dimension_refresh(spark, data_dir)
@@ -417,10 +440,12 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw archive table."""
     return quality.count_rows(Archive(spark, data_dir).raw_tables())
 
 
 def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null count of every column of every raw archive table."""
     return quality.count_non_null(Archive(spark, data_dir).raw_tables())
 
 

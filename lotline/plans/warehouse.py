@@ -85,6 +85,32 @@ class Warehouse:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(table)))
 
+    def create_schema(self, database: str | None = None) -> list[str]:
+        """Create every declared table that does not exist yet (an empty
+        Parquet table with its schema) and register all of them in the
+        session catalog. Existing tables and their data are left alone."""
+        created = []
+        for table, ddl in SCHEMAS.items():
+            if not self.exists(table):
+                empty_rows = self.spark.createDataFrame([], ddl)
+                if table in PARTITIONED:
+                    empty_rows.write.partitionBy(PARTITIONED[table]).parquet(self.path(table))
+                else:
+                    empty_rows.write.parquet(self.path(table))
+                created.append(table)
+            name = f"{database}.{table}" if database else table
+            if not self.spark.catalog.tableExists(name):
+                self.spark.catalog.createTable(name, path=self.path(table), source="parquet",
+                                               schema=self.read(table).schema)
+        return created
+
+    def insert_rows(self, table: str, rows: list[tuple]) -> None:
+        """Append literal rows, given in the table's column order."""
+        part = PARTITIONED.get(table)
+        df = self.spark.createDataFrame(rows, SCHEMAS[table])
+        w = df.write.mode("append")
+        (w.partitionBy(part) if part else w).parquet(self.path(table))
+
     def append_days(self, table: str, df: DataFrame) -> None:
         part = PARTITIONED[table]
         df.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(self.path(table))

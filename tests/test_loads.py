@@ -162,3 +162,18 @@ def test_stream_quarantine_matches_checks(spark, sf_small, tmp_path):
     from lotline.sources import landing as landed
     rejected = landed.load(Archive(spark, sf_small).availability_lines, copies="all").rejected
     assert {k[1] for k in got if k[0] == "availability_lines"} == {r.file_name for r in rejected.collect()}
+
+
+def test_create_schema_and_insert_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    created = wh.create_schema()
+    assert "carpark_availability" in created and "time" in created
+    assert wh.create_schema() == []  # existing tables are left alone
+    assert wh.read("temperature_events").count() == 0
+    import datetime as dt
+    # one literal row, as a notebook would insert it
+    wh.insert_rows("temperature_events",
+                   [(dt.datetime(2004, 10, 19, 10, 23, 54), "S21", 33.1, None, None, dt.date(2004, 10, 19))])
+    row = wh.read("temperature_events").collect()
+    assert [(r.station_id, r.temperature) for r in row] == [("S21", 33.1)]
+    assert spark.table("temperature_events").count() == 1

@@ -110,6 +110,13 @@ class Warehouse:
         df = self.spark.createDataFrame(rows, SCHEMAS[table])
         w = df.write.mode("append")
         (w.partitionBy(part) if part else w).parquet(self.path(table))
+        self.refresh_catalog(table)
+
+    def refresh_catalog(self, table: str, database: str | None = None) -> None:
+        """Make a catalog-registered table see files written since it was read."""
+        name = f"{database}.{table}" if database else table
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
 
     def append_days(self, table: str, df: DataFrame) -> None:
         part = PARTITIONED[table]

@@ -107,6 +107,8 @@ def catalog_changes(dimension_by_fetch: DataFrame, key: str = "carpark_id",
     full outer join on (next fetch, key): one pass over both fetches, no
     pairing of unrelated rows.
     """
+    # One row per catalog fetch (a few a month), so ordering them globally in
+    # one task is cheap; the car-park rows themselves are never ordered.
     fetches = dimension_by_fetch.select("batch_ts").distinct()
     order = Window.orderBy("batch_ts")
     pairs = fetches.select(

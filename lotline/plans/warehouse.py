@@ -145,7 +145,7 @@ def with_load_date(df: DataFrame, column: str = "batch_ts") -> DataFrame:
 
 
 def fact_rows(staged_availability: DataFrame, staged_weather: DataFrame) -> dict[str, DataFrame]:
-    """The three fact tables as stored: reference columns plus region,
+    """The three fact tables as stored: their own columns plus region,
     batch_ts and load_date, which keep every row traceable to its snapshot."""
     avail = staged_availability.select(
         "date_time", "carpark_id", "lots_available", "region", "batch_ts", "load_date")

@@ -4,10 +4,10 @@ Fetch attempts that fail their payload check (HTTP errors, malformed bodies,
 empty answers where the feed must have data) and landed file copies that a
 positional load would reject are written to quarantine tables as they arrive.
 
-Attempts are judged one by one, so each epoch's rejects are written to that
-epoch's own partition. A landed copy is judged as a whole, and its lines may
+Attempts are checked one by one, so each epoch's rejects are written to that
+epoch's own partition. A landed copy is checked as a whole, and its lines may
 arrive over several epochs, so lines are kept in a raw store partitioned by
-the day they landed, and every day a batch touches is judged again from all
+the day they landed, and every day a batch touches is checked again from all
 of its lines and its partition rewritten. Both writes replace exactly what a
 replayed epoch would produce, so a restart neither loses nor repeats entries.
 """

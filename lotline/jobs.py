@@ -230,19 +230,22 @@ def carpark_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def carpark_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog fetch, one row per car park with the capacity staged at the fetch's tick."""
     a = Archive(spark, data_dir)
-    return dimensions.carpark_dimension(a.carpark_records, a.history)
+    return dimensions.carpark_dimension(a.carpark_records, a.history_at(a.carpark_records))
 
 
 def carpark_dimension_per_lot_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog records joined to every staged lot row of their tick: one row per match, so car parks repeat per lot entry."""
     a = Archive(spark, data_dir)
-    return dimensions.carpark_dimension_per_lot_type(a.carpark_records, a.history)
+    return dimensions.carpark_dimension_per_lot_type(a.carpark_records,
+                                                     a.history_at(a.carpark_records))
 
 
 def monthly_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car-park dimension rebuilt from the refresh tick's catalog fetch."""
     a = Archive(spark, data_dir)
-    return dimensions.refresh_carpark_dimension(a.carpark_records, a.history, a.catalog_refresh)
+    tick = a.catalog_refresh.select(F.col("refresh_ts").alias("batch_ts"))
+    return dimensions.refresh_carpark_dimension(a.carpark_records, a.history_at(tick),
+                                                a.catalog_refresh)
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,8 +337,13 @@ def repeated_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks staged by both sources: row counts and whether they agree."""
     a = Archive(spark, data_dir)
+    # only ticks the JSON archive holds can overlap, so only their files are parsed
+    lines = (a.availability_lines.withColumn("_tick", landing.name_tick(F.col("file_name")))
+             .join(a.json_snapshots.select(F.col("batch_ts").alias("_tick")).distinct(),
+                   "_tick", "left_semi").drop("_tick"))
+    csv = landing.load(lines)
     return quality.source_overlap_audit(a.availability_json, a.json_snapshots,
-                                        a.csv.rows, a.csv.accepted)
+                                        csv.rows, csv.accepted)
 
 
 # ---------------------------------------------------------------- checks

@@ -71,6 +71,11 @@ class Archive:
         return staging.availability_history(
             self.availability_responses, self.availability_lines, self.csv)
 
+    def history_at(self, ticks: DataFrame) -> DataFrame:
+        """Staged availability of the given ticks, parsing only their data."""
+        return staging.availability_history_at(
+            self.availability_responses, self.availability_lines, ticks)
+
     @cached_property
     def weather(self) -> DataFrame:
         return staging.weather_load(self.weather_responses)

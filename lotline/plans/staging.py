@@ -48,6 +48,24 @@ def availability_history(availability_responses: DataFrame, availability_lines:
     return json_rows.unionByName(csv_rows)
 
 
+def availability_history_at(availability_responses: DataFrame, availability_lines: DataFrame,
+                            ticks: DataFrame) -> DataFrame:
+    """Staged availability of the given ticks only (``ticks``: batch_ts).
+
+    Responses and landed files are narrowed to those ticks before anything is
+    parsed: a file's tick comes from its name, so whole files are kept or
+    dropped and every kept file is still checked on all of its lines. A job
+    that needs a few ticks (a dimension refresh, one scheduled tick) then
+    parses only those ticks' data, not the archive's whole history.
+    """
+    t = ticks.select("batch_ts").distinct()
+    responses_t = availability_responses.join(t, "batch_ts", "left_semi")
+    lines_t = (availability_lines.withColumn("_tick", landing.name_tick(F.col("file_name")))
+               .join(t.withColumnRenamed("batch_ts", "_tick"), "_tick", "left_semi")
+               .drop("_tick"))
+    return availability_history(responses_t, lines_t)
+
+
 def weather_load(weather_responses: DataFrame, feeds=schemas.FACT_WEATHER_FEEDS) -> DataFrame:
     """Staged weather readings of the given feeds at the payload's reading time."""
     return flatten.readings(responses.selected_weather(weather_responses, feeds))

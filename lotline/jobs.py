@@ -288,8 +288,8 @@ def daily_stats_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_stats_snapshot_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily stats with each reading weighted by its tick's staged row count."""
     a = Archive(spark, data_dir)
-    return stats.daily_stats(a.availability_fact, average="snapshot_weighted",
-                             tick_weights=stats.tick_weights(a.history))
+    # the fact keeps one row per staged row, so its rows per timestamp are the weights
+    return stats.daily_stats(a.availability_fact, average="snapshot_weighted")
 
 
 def daily_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:

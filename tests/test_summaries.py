@@ -33,6 +33,9 @@ def test_daily_stats_default_and_variants(staged):
     weighted = {r.carpark_id: r.average_lots_available for r in stats.daily_stats(
         _fact(staged), average="snapshot_weighted", tick_weights=stats.tick_weights(staged)).collect()}
     assert weighted["CP1"] == 12  # 97 div 8
+    own = {r.carpark_id: r.average_lots_available for r in stats.daily_stats(
+        _fact(staged), average="snapshot_weighted").collect()}
+    assert own == weighted
     yearly = {(r.year, r.carpark_id): tuple(r)[4:] for r in stats.daily_stats(_fact(staged), with_year=True).collect()}
     assert yearly[(2019, "CP1")] == (21, 2, 11) and yearly[(2020, "CP1")] == (40, 40, 40)
 

@@ -25,19 +25,14 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_tick(c: Column | str) -> Column:
-    """yyyyMMddTHHmmss text to TIMESTAMP_NTZ; NULL when it is not a valid tick."""
+    """yyyyMMddTHHmmss text to TIMESTAMP_NTZ; NULL when it is not a valid tick.
+
+    The text is rewritten to "yyyy-MM-dd HH:mm:ss" and cast, which rejects
+    impossible dates without consulting any time zone.
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(TICK_PATTERN),
-        F.try_make_timestamp_ntz(
-            F.regexp_extract(c, TICK_PATTERN, 1).cast("int"),
-            F.regexp_extract(c, TICK_PATTERN, 2).cast("int"),
-            F.regexp_extract(c, TICK_PATTERN, 3).cast("int"),
-            F.regexp_extract(c, TICK_PATTERN, 4).cast("int"),
-            F.regexp_extract(c, TICK_PATTERN, 5).cast("int"),
-            F.regexp_extract(c, TICK_PATTERN, 6).cast("int"),
-        ),
-    )
+    return F.when(c.rlike(TICK_PATTERN),
+                  F.regexp_replace(c, TICK_PATTERN, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz"))
 
 
 def tick_text(c: Column | str) -> Column:

@@ -230,14 +230,16 @@ def carpark_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def carpark_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog fetch, one row per car park with the capacity staged at the fetch's tick."""
     a = Archive(spark, data_dir)
-    return dimensions.carpark_dimension(a.carpark_records, a.history_at(a.carpark_records))
+    fetch_ticks = a.carpark_info_responses.select("batch_ts").distinct()
+    return dimensions.carpark_dimension(a.carpark_records, a.history_at(fetch_ticks))
 
 
 def carpark_dimension_per_lot_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog records joined to every staged lot row of their tick: one row per match, so car parks repeat per lot entry."""
     a = Archive(spark, data_dir)
+    fetch_ticks = a.carpark_info_responses.select("batch_ts").distinct()
     return dimensions.carpark_dimension_per_lot_type(a.carpark_records,
-                                                     a.history_at(a.carpark_records))
+                                                     a.history_at(fetch_ticks))
 
 
 def monthly_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,9 +340,9 @@ def source_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks staged by both sources: row counts and whether they agree."""
     a = Archive(spark, data_dir)
     # only ticks the JSON archive holds can overlap, so only their files are parsed
+    json_ticks = a.availability_responses.select(F.col("batch_ts").alias("_tick")).distinct()
     lines = (a.availability_lines.withColumn("_tick", landing.name_tick(F.col("file_name")))
-             .join(a.json_snapshots.select(F.col("batch_ts").alias("_tick")).distinct(),
-                   "_tick", "left_semi").drop("_tick"))
+             .join(json_ticks, "_tick", "left_semi").drop("_tick"))
     csv = landing.load(lines)
     return quality.source_overlap_audit(a.availability_json, a.json_snapshots,
                                         csv.rows, csv.accepted)

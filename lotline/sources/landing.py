@@ -37,13 +37,13 @@ BAD_HEADER = "bad header"
 
 
 def name_region(file_name: Column) -> Column:
-    return F.when(file_name.rlike(LANDED_NAME),
-                  F.regexp_extract(file_name, LANDED_NAME, 1).cast("int"))
+    """Two-digit region of a landed file's name; NULL for other names."""
+    return F.regexp_extract(file_name, LANDED_NAME, 1).try_cast("int")
 
 
 def name_tick(file_name: Column) -> Column:
-    return F.when(file_name.rlike(LANDED_NAME),
-                  parse_tick(F.regexp_extract(file_name, LANDED_NAME, 2)))
+    """Tick in a landed file's name; NULL for other names."""
+    return parse_tick(F.regexp_extract(file_name, LANDED_NAME, 2))
 
 
 def _text(lines: DataFrame) -> DataFrame:

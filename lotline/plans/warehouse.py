@@ -155,8 +155,3 @@ def fact_rows(staged_availability: DataFrame, staged_weather: DataFrame) -> dict
             "date_time", "station_id", F.col("value").alias(feed), "region", "batch_ts",
             "load_date")
     return out
-
-
-def empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
-

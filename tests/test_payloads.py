@@ -1,6 +1,5 @@
 """Labelling, selection and flattening of fetched JSON payloads."""
 
-from pyspark.sql import functions as F
 
 from lotline.sources import flatten, responses
 from lotline.sources.raw import responses as as_attempts

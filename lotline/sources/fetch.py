@@ -11,13 +11,14 @@ downstream may recompute it.
 
 The fetcher is injected. :class:`HttpFetcher` calls the feed's HTTP API;
 :class:`FolderFetcher` serves requests from a folder of saved bodies (one
-folder per feed, page and tick), for replays and runs without network.
+folder per feed, page and day), for replays and runs without network.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import urllib.error
 import urllib.parse
@@ -60,26 +61,45 @@ class HttpFetcher:
 
 
 class FolderFetcher:
-    """Serves a request from ``<root>/feed=<feed>/page=<page>/tick=<tick>/``:
-    the text of the folder's file is the body, and a missing folder is a 404.
-    The folder must be readable from every executor."""
+    """Serves requests from saved bodies: ``<root>/feed=<f>/page=<p>/day=<yyyy-MM-dd>/``
+    holds JSON lines ``{"tick": <yyyyMMddTHHmmss>, "body": <text>}``. A tick
+    absent from its day is a 404. A day's bodies are read once per task and
+    kept for the task's other requests. The folder must be readable from
+    every executor."""
 
     def __init__(self, root: str):
         if root.startswith("file:"):
             root = urllib.parse.urlparse(root).path
         self.root = root.rstrip("/")
+        self._days: dict[tuple, dict] = {}
 
     def url(self, request: dict) -> str:
+        return f"{self._folder(request)}#{request['tick']}"
+
+    def _folder(self, request: dict) -> str:
+        t = request["tick"]
         return (f"{self.root}/feed={request['feed']}/page={request['page']}/"
-                f"tick={request['tick']}")
+                f"day={t[0:4]}-{t[4:6]}-{t[6:8]}")
+
+    def _bodies(self, folder: str) -> dict:
+        if folder not in self._days:
+            bodies = {}
+            for path in sorted(glob.glob(os.path.join(folder, "*"))):
+                if os.path.basename(path).startswith(("_", ".")):
+                    continue
+                with open(path, encoding="utf-8") as fh:
+                    for line in fh:
+                        if line.strip():
+                            rec = json.loads(line)
+                            bodies[rec["tick"]] = rec.get("body")
+            self._days[folder] = bodies
+        return self._days[folder]
 
     def __call__(self, request: dict) -> tuple[int, str | None]:
-        files = sorted(f for f in glob.glob(os.path.join(self.url(request), "*"))
-                       if not os.path.basename(f).startswith(("_", ".")))
-        if not files:
+        bodies = self._bodies(self._folder(request))
+        if request["tick"] not in bodies:
             return 404, None
-        with open(files[0], encoding="utf-8") as fh:
-            return 200, fh.read().rstrip("\n")
+        return 200, bodies[request["tick"]]
 
 
 def request_grid(feeds: list[tuple[str, str]], bounds: DataFrame) -> DataFrame:
@@ -132,7 +152,10 @@ def _fetch_batches(fetcher: Fetcher):
 def fetch(requests: DataFrame, fetcher: Fetcher, partitions: int) -> DataFrame:
     """Fetch every request; ``partitions`` bounds the requests in flight."""
     req = requests.select(*REQUEST_COLUMNS, tick_text("batch_ts").alias("tick"))
-    return req.repartition(partitions).mapInPandas(_fetch_batches(fetcher), FETCHED_SCHEMA)
+    # requests of one feed and page stay together and in time order, so a
+    # fetcher that reads a day at a time reads each day once per task
+    req = req.repartition(partitions, "feed", "page").sortWithinPartitions("feed", "page", "batch_ts")
+    return req.mapInPandas(_fetch_batches(fetcher), FETCHED_SCHEMA)
 
 
 def land(fetched: DataFrame, root: str) -> DataFrame:

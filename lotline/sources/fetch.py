@@ -20,17 +20,24 @@ import datetime as dt
 import glob
 import json
 import os
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.timefmt import tick_sequence, tick_text
 
+# The fetchers run inside Python workers. Shipping this module's code with the
+# task (rather than a reference to it) means executors need only the standard
+# library and pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REQUEST_COLUMNS = ("feed", "endpoint", "page", "batch_ts", "params")
 FETCHED_SCHEMA = (
     "feed STRING, page INT, batch_ts TIMESTAMP_NTZ, url STRING, fetched_at TIMESTAMP_NTZ,"

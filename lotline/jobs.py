@@ -11,16 +11,17 @@ what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
-from lotline.operators import calendar, dimensions, quality, stats
+from lotline.operators import calendar, dimensions, quality, series, stats
 from lotline.plans import loads
 from lotline.plans.archive import Archive
 from lotline.plans.staging import STAGED_COLUMNS
-from lotline.plans.warehouse import Warehouse, with_load_date
+from lotline.plans.warehouse import Warehouse, fact_rows, with_load_date
 from lotline.session import run_dir
 from lotline.sources import files, flatten, landing, responses
 from lotline.streaming import ingest, quarantine
@@ -364,8 +365,9 @@ def _fact_counts(a: Archive, column: str) -> DataFrame:
 def reconcile_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick and fact table: staged rows against fact rows of that batch."""
     a = Archive(spark, data_dir)
-    expected = _fact_counts(a, "batch_ts")
-    return quality.reconcile(a.span_ticks, FACT_TABLES, expected, expected, "reconcile_facts")
+    facts = fact_rows(with_load_date(a.history), with_load_date(a.weather))
+    actual = reduce(DataFrame.unionByName, [quality.per_tick_counts(df, name) for name, df in facts.items()])
+    return quality.reconcile(a.span_ticks, FACT_TABLES, _fact_counts(a, "batch_ts"), actual, "reconcile_facts")
 
 
 def reconcile_facts_on_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -541,3 +543,32 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                                            f"{root}/store", f"{root}/checkpoint")
     q.awaitTermination()
     return store.read()
+
+
+def rejected_file_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file copy that the loader rejects, with the reason and its first bad line."""
+    wh = Warehouse(spark, run_dir(spark, "rejected_file_log"))
+    return loads.log_rejected_files(wh, Archive(spark, data_dir).availability_lines)
+
+
+def insert_rows(spark: SparkSession, data_dir: str, rows: list[tuple] | None = None) -> DataFrame:
+    """The temperature fact with hand-entered readings added."""
+    wh = Warehouse(spark, run_dir(spark, "insert_rows"))
+    entered = rows if rows is not None else [(dt.datetime(2004, 10, 19, 10, 23, 54), "S21", 33.1)]
+    return loads.insert_readings(wh, Archive(spark, data_dir).temperature_fact, entered)
+
+
+def carpark_occupancy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of occupied lots per car park and hour."""
+    return series.occupancy_rate(Archive(spark, data_dir).history)
+
+
+def weather_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly free lots next to rainfall per region."""
+    a = Archive(spark, data_dir)
+    return series.free_lots_and_rainfall(a.history, a.weather)
+
+
+def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that report readings but are never listed, per day."""
+    return series.station_gaps(flatten_readings(spark, data_dir), Archive(spark, data_dir).all_feed_stations)

@@ -10,6 +10,7 @@ the (small) report is ever collected.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,21 @@ class CheckFailed(ValueError):
     """A data-quality check failed; the load must not publish."""
 
 
-def raise_on_failure(report: DataFrame, limit: int = 20) -> None:
-    """Raise :class:`CheckFailed` listing up to ``limit`` failed report rows."""
-    failed = report.where(~F.col("passed")).limit(limit).collect()
-    if failed:
-        raise CheckFailed("; ".join(str(r.asDict()) for r in failed))
+def raise_on_failure(report: DataFrame, stored_at: str) -> None:
+    """Raise :class:`CheckFailed` if a row of the report, stored in full at
+    ``stored_at``, has failed."""
+    of = report.where(~F.col("passed")).agg(F.count("*").alias("n"), F.collect_set("table_name").alias("tables")).first()
+    if of.n:
+        raise CheckFailed(f"{of.n} checks failed on {', '.join(sorted(of.tables))}; see {stored_at}")
+
+
+def no_missing_times(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One report row per staged table: rows without a ``date_time``, of which there must be none."""
+    parts = [t.agg(F.count_if(F.col("date_time").isNull()).alias("actual")).select(
+        F.lit("no_missing_times").alias("check"), F.lit(name).alias("table_name"),
+        F.lit(None).cast("timestamp_ntz").alias("batch_ts"), F.lit(0).cast("long").alias("expected"), "actual",
+        (F.col("actual") == 0).alias("passed")) for name, t in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def per_tick_counts(frame: DataFrame, table_name: str, column: str = "batch_ts") -> DataFrame:

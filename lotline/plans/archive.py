@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
@@ -110,6 +110,16 @@ class Archive:
     def carpark_records(self) -> DataFrame:
         return flatten.carpark_records(responses.selected_catalog(self.carpark_info_responses))
 
+    def humidity_stations_at(self, tick: Column) -> DataFrame:
+        """As ``humidity_stations``, parsing only the responses of one tick."""
+        return flatten.stations(responses.selected_weather(
+            self.weather_responses.where(F.col("batch_ts") == tick), ("humidity",)))
+
+    def carpark_records_at(self, tick: Column) -> DataFrame:
+        """As ``carpark_records``, parsing only the responses of one tick."""
+        return flatten.carpark_records(responses.selected_catalog(
+            self.carpark_info_responses.where(F.col("batch_ts") == tick)))
+
     @cached_property
     def catalog_refresh(self) -> DataFrame:
         """One row: the latest catalog fetch tick on day 25 at 03:00:00."""

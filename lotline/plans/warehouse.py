@@ -11,6 +11,9 @@ before it overwrites the partition it was read from.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,7 @@ SCHEMAS = {
     "carpark": schemas.CARPARK_DIMENSION,
     "weather_stations": schemas.STATION_DIMENSION,
     "load_checks": schemas.CHECK_REPORT,
+    "rejected_files": schemas.REJECTED_FILE,
 }
 FACT_KEYS = {
     "carpark_availability": "carpark_id",
@@ -71,8 +75,14 @@ class Warehouse:
         """Replace an unpartitioned table (a dimension or the summary)."""
         df.write.mode("overwrite").parquet(self.path(table))
 
-    def write_days(self, table: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> None:
-        """Overwrite the load_date partitions present in ``df``.
+    def append(self, table: str, df: DataFrame) -> None:
+        """Add rows to an unpartitioned table."""
+        df.write.mode("append").parquet(self.path(table))
+
+    def write_days(self, table: str, df: DataFrame, sort_by: tuple[str, ...] = (),
+                   days: Iterable[dt.date] = ()) -> None:
+        """Overwrite the load_date partitions present in ``df``, and empty those
+        of ``days`` for which it has no rows.
 
         The rebalance hint lets adaptive execution split a large day into
         several write tasks and merge small ones, so file sizes follow the
@@ -84,6 +94,12 @@ class Warehouse:
             out = out.sortWithinPartitions(part, *sort_by)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(table)))
+        if days := set(days):
+            stored = self.read(table).where(F.col(part).isin(*days)).select(part)
+            kept = df.where(F.col(part).isin(*days)).select(part)
+            for row in stored.distinct().join(kept.distinct(), part, "left_anti").collect():
+                empty = self.spark.createDataFrame([], SCHEMAS[table]).drop(part)
+                empty.write.mode("overwrite").parquet(f"{self.path(table)}/{part}={row[0]}")
 
     def create_schema(self, database: str | None = None) -> list[str]:
         """Create every declared table that does not exist yet (an empty
@@ -118,26 +134,18 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             self.spark.catalog.refreshTable(name)
 
-    def append_days(self, table: str, df: DataFrame) -> None:
-        part = PARTITIONED[table]
-        df.hint("rebalance", part).write.mode("append").partitionBy(part).parquet(self.path(table))
-
-    def replace_ticks(self, table: str, rows: DataFrame, ticks: DataFrame,
-                      sort_by: tuple[str, ...] = ()) -> None:
-        """Replace the rows of ``ticks`` (a batch_ts frame) with ``rows``.
+    def replace(self, table: str, rows: DataFrame, keys: DataFrame, days: list[dt.date],
+                sort_by: tuple[str, ...] = ()) -> None:
+        """Replace what the table holds for ``keys`` (a frame of batch_ts, or of
+        region and batch_ts, that lie on ``days``) with ``rows``.
 
-        Other ticks of the same days are kept. ``rows`` must carry batch_ts
-        and load_date.
+        Everything else of those days is kept; other days are not read.
         """
-        if not self.exists(table):
-            self.write_days(table, rows, sort_by)
-            return
-        tick_list = ticks.select("batch_ts").distinct()
-        days = tick_list.select(F.to_date("batch_ts").alias("load_date")).distinct()
-        kept = (self.read(table).join(days, "load_date", "left_semi")
-                .join(tick_list, "batch_ts", "left_anti"))
-        merged = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
-        self.write_days(table, merged, sort_by)
+        if self.exists(table):
+            old = self.read(table).where(F.col("load_date").isin(*days))
+            kept = old.join(keys.distinct(), keys.columns, "left_anti")
+            rows = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
+        self.write_days(table, rows, sort_by, days)
 
 
 def with_load_date(df: DataFrame, column: str = "batch_ts") -> DataFrame:

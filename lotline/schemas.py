@@ -85,3 +85,6 @@ CHECK_REPORT = (
 # Column order of the landed availability files and of a positional load.
 LANDED_HEADER = ("timestamp", "carpark_number", "lot_type", "lots_available", "total_lots")
 LANDED_COLUMNS = ("date_time", "carpark_id", "lot_type", "lots_available", "total_lots")
+
+REJECTED_FILE = ("file_name STRING, landed_at TIMESTAMP_NTZ, region INT, batch_ts TIMESTAMP_NTZ, reason STRING,"
+                 " line_no INT, line STRING, bad_lines BIGINT")

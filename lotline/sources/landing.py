@@ -206,6 +206,21 @@ def load(lines: DataFrame, bind: str = "position", copies: str = "latest") -> La
     return LandedLoad(rows=rows, rejected=rejected, accepted=accepted_ticks)
 
 
+def rejected_copies(lines: DataFrame) -> DataFrame:
+    """One row per copy of a file that the loader rejects, with its first bad line.
+
+    The reason is the first that applies to that line: ``fields`` (not exactly
+    five), ``date_time`` (empty or unreadable) or ``count`` (not an integer).
+    """
+    bad = _parse(_text(lines), None).where(F.col("_reason").isNotNull())
+    reason = F.when(F.col("_reason") == WRONG_FIELD_COUNT, "fields").when(
+        F.col("_reason") == BAD_DATE_TIME, "date_time").otherwise("count")
+    first = F.min(F.struct("line_no", F.col("text").alias("line"), reason.alias("reason")))
+    return bad.groupBy(*COPY_KEY).agg(first.alias("_first"), F.count("*").alias("bad_lines")).select(
+        "file_name", "landed_at", name_region(F.col("file_name")).alias("region"),
+        name_tick(F.col("file_name")).alias("batch_ts"), "_first.reason", "_first.line_no", "_first.line", "bad_lines")
+
+
 def _verdicts(parsed: DataFrame, headers: DataFrame | None) -> DataFrame:
     """One row per copy (header-only copies included): whether its header
     binds, its first bad data line number, and whether it is rejected.

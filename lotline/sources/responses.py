@@ -3,8 +3,8 @@
 A snapshot is one (feed, page, batch_ts): the page is the region of a feed, or
 the offset of a catalog page. The archive may hold several attempts of it:
 failed ones, truncated ones and repeated good ones. Each attempt is parsed
-once with ``from_json`` in permissive mode; a body that is not complete JSON
-fills the corrupt-record field, which is how truncated bodies are recognised.
+with ``from_json``, which skips what does not fit the schema. Whether a body is
+one complete JSON document is asked of a strict parser.
 """
 
 from __future__ import annotations
@@ -51,20 +51,22 @@ def label(attempts: DataFrame, kind: PayloadKind) -> DataFrame:
     when that array has no elements; ok otherwise.
     """
     payload = F.from_json(F.col("body"), kind.schema, _PARSE_OPTIONS)
-    labelled = attempts.withColumn("payload", payload)
+    # In brackets, text after the document leaves no valid array or a second element.
+    inside = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    labelled = attempts.withColumn("payload", payload).withColumn("_inside", inside)
+    one_document = F.col("_inside").isNotNull() & F.try_variant_get("_inside", "$[1]", "string").isNull()
     p = F.col("payload")
     arr = kind.array(p)
     outcome = (
         F.when(F.col("status") != 200, F.lit(HTTP_ERROR))
         .when(
-            F.col("body").isNull() | p.isNull()
-            | p.getField(schemas.CORRUPT).isNotNull() | arr.isNull(),
+            F.col("body").isNull() | p.isNull() | ~one_document | arr.isNull(),
             F.lit(MALFORMED),
         )
         .when(F.size(arr) == 0, F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    return labelled.withColumn("outcome", outcome)
+    return labelled.withColumn("outcome", outcome).drop("_inside")
 
 
 def passed(outcome: Column, feed: Column) -> Column:

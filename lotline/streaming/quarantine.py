@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.sources import landing, responses
-from lotline.streaming.ingest import RawStore, Source, envelope_stream, from_envelope
+from lotline.streaming.ingest import RawStore, Source, batch_key, envelope_stream, from_envelope
 
 _KINDS = {
     "weather_responses": responses.WEATHER,
@@ -62,7 +62,7 @@ class Quarantine:
     def files_path(self) -> str:
         return f"{self.root}/quarantine_files"
 
-    def handle(self, batch: DataFrame, epoch: int) -> None:
+    def handle(self, batch: DataFrame, epoch: str) -> None:
         (failed_attempts(batch.where(F.col("kind") != "availability_lines"))
          .withColumn("epoch", F.lit(epoch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -80,8 +80,8 @@ class Quarantine:
          .partitionBy("landed_date").parquet(self.files_path))
 
     def read(self) -> DataFrame:
-        attempts = self.spark.read.schema(QUARANTINE_SCHEMA + ", epoch BIGINT").parquet(
-            self.attempts_path).drop("epoch")
+        attempts = self.spark.read.schema(QUARANTINE_SCHEMA + ", epoch STRING").parquet(
+            self.attempts_path).drop("epoch").dropDuplicates(["source", "item"])
         files = self.spark.read.schema(QUARANTINE_SCHEMA + ", landed_date DATE").parquet(
             self.files_path).drop("landed_date")
         return attempts.unionByName(files)
@@ -94,6 +94,7 @@ def start_quarantine(spark: SparkSession, sources: dict[str, Source], root: str,
     """Start the quarantine stream; returns the query and the quarantine store."""
     q = Quarantine(spark, root)
     env = envelope_stream(spark, sources, max_files_per_trigger)
-    w = env.writeStream.foreachBatch(q.handle).option("checkpointLocation", checkpoint)
+    w = env.writeStream.foreachBatch(
+        lambda batch, epoch: q.handle(batch, batch_key(checkpoint, epoch))).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start(), q

@@ -16,7 +16,7 @@ def test_reconcile_counts_and_zero_ticks(spark):
     assert ok.where("passed").count() == 2
     bad = quality.reconcile(ticks, ["a"], exp, act, "c")
     with pytest.raises(quality.CheckFailed):
-        quality.raise_on_failure(bad)
+        quality.raise_on_failure(bad, "reports")
     assert {(r.batch_ts, r.passed) for r in bad.collect()} == {
         (t("2024-01-01 00:00"), False), (t("2024-01-01 00:10"), True)}
 

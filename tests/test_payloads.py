@@ -97,3 +97,16 @@ def test_snapshot_selection_states(spark):
     c = spark.createDataFrame([], A_DDL.replace("page INT", "page_offset INT"))
     got = {(r.batch_ts, r.attempts, r.selected_id, r.state) for r in responses.snapshot_selection(w, a, c).collect()}
     assert got == {(t("2024-01-01 00:00"), 2, 2, "empty"), (t("2024-01-01 00:10"), 1, None, "failed")}
+
+
+def test_only_one_whole_json_document_counts(spark):
+    good = '{"items": [{"timestamp": "2024-01-01T00:00:00+08:00", "readings": [{"station_id": "S1", "value": 2}]}]'
+    bodies = {1: good + "}", 2: good + '}x', 3: (good + "}").replace('"', "'"), 4: good + ', "other": NaN}',
+              5: good + ', "metadata": []}', 6: good + "}" + good + "}", 7: good + "}," + good + "}", 8: good}
+    rows = [(k, "temperature", t("2024-01-01 00:00"), k, t("2024-01-01 00:00"), 200, b) for k, b in bodies.items()]
+    df = spark.createDataFrame(rows, W_DDL)
+    labelled = responses.label(as_attempts(weather=df), responses.WEATHER)
+    assert {r.response_id for r in labelled.where("outcome = 'ok'").collect()} == {1, 5}
+    assert labelled.where("outcome = 'malformed'").count() == 6
+    readings = flatten.readings(responses.selected_weather(df)).collect()
+    assert sorted((r.region, r.station_id, r.value) for r in readings) == [(1, "S1", 2.0), (5, "S1", 2.0)]

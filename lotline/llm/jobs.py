@@ -54,7 +54,7 @@ def packed_ids(docs: DataFrame) -> DataFrame:
     place, number of ids and checksum."""
     path = run_dir(docs.sparkSession, "packed")
     packed.write(docs, vocabulary(), END_ID, path)
-    documents = packed.read(docs.sparkSession, path).withColumn("ids_crc32", packed.crc32("ids")).drop("ids")
+    documents = packed.read(docs.sparkSession, path, with_ids=False).drop("ids")
     return packed.with_start(documents, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -17,11 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from lotline.llm.tables import saved
 from lotline.llm.text import by_volume, utf8
-from lotline.llm.tokens import encoder
+from lotline.llm.tokens import VOLUME, encoder
 
 LONGEST = 20  # bits of a code
 STEP = 256  # ids between two bit offsets
@@ -109,7 +108,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in by_volume(batches, "text"):
+        for b in by_volume(batches, "text", VOLUME):
             ids, bounds = encoder(shared.value).encode(utf8(b, "text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
@@ -133,7 +132,7 @@ def joined(column: pa.Array, dtype: str) -> np.ndarray:
 
 def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for b in by_volume(batches, "ids"):
+    for b in by_volume(batches, "ids", 2 << 20):
         n = np.bincount(joined(b.column("ids"), "<u4"), minlength=len(total))
         n[: len(total)] += total
         total = n
@@ -166,7 +165,7 @@ def write(docs: DataFrame, vocabulary: str, end_id: int, path: str, block_ids: i
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, length, cuts = shared.value
-        for b in by_volume(batches, "ids"):
+        for b in by_volume(batches, "ids", 2 << 20):
             bounds = np.concatenate([[0], np.cumsum(b.column("n_ids").to_numpy())])
             bits, bytes_at, inside = pack(joined(b.column("ids"), "<u4"), bounds, code, length)
             steps = (np.diff(bounds) + STEP - 1) // STEP
@@ -205,9 +204,12 @@ def block_of(rows: list[tuple], block: int) -> pa.RecordBatch:
         "offsets": pa.array([np.concatenate(offsets).astype("<u8").tobytes()], pa.binary())})
 
 
-def read(spark: SparkSession, path: str) -> DataFrame:
-    """``bucket, block, doc_id, inside, n_tokens, ids`` of token-id files: each
-    document's ids (unsigned 32-bit integers) and how many stand before it in its block."""
+def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """``bucket, block, doc_id, inside, n_tokens, ids_crc32, ids`` of token-id files.
+
+    Each document comes with its ids as little-endian unsigned 32-bit integers
+    (NULL unless ``with_ids``), their CRC-32, and how many ids stand before it in its block.
+    """
     code = spark.read.parquet(f"{path}/code").orderBy("id").toArrow()
     symbols, lengths = code["id"].to_numpy(), code["length"].to_numpy()
     symbol, length = np.zeros(1 << LONGEST, np.uint32), np.ones(1 << LONGEST, np.uint8)
@@ -228,13 +230,16 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                 ids = unpack(b.column("bits")[k].as_py(), np.frombuffer(b.column("offsets")[k].as_py(), "<u8"),
                              counts, symbol, length)
                 bounds = np.concatenate([[0], np.cumsum(n)])
+                texts = slices(ids.astype("<u4"), bounds)
                 yield pa.record_batch({
                     "bucket": pa.array(np.full(len(n), b.column("bucket")[k].as_py(), np.int32)),
                     "block": pa.array(np.full(len(n), b.column("block")[k].as_py(), np.int32)),
-                    "doc_id": doc_ids, "inside": bounds[:-1], "n_tokens": n, "ids": slices(ids.astype("<u4"), bounds)})
+                    "doc_id": doc_ids, "inside": bounds[:-1], "n_tokens": n,
+                    "ids_crc32": pa.array([zlib.crc32(x.as_buffer()) for x in texts], pa.int64()),
+                    "ids": texts if with_ids else pa.nulls(len(n), pa.binary())})
 
     return (spark.read.schema(BLOCK).parquet(f"{path}/blocks")
-            .mapInArrow(decode, "bucket int, block int, doc_id long, inside long, n_tokens long, ids binary"))
+            .mapInArrow(decode, "bucket int, block int, doc_id long, inside long, n_tokens long, ids_crc32 long, ids binary"))
 
 
 def with_start(documents: DataFrame, path: str) -> DataFrame:
@@ -249,9 +254,3 @@ def with_start(documents: DataFrame, path: str) -> DataFrame:
               .select("bucket", "block", (F.col("bucket_start") + F.col("block_start")).alias("before")))
     return (documents.join(starts, ["bucket", "block"])
             .withColumn("start", F.col("before") + F.col("inside")).drop("bucket", "block", "inside", "before"))
-
-
-@F.arrow_udf(LongType())
-def crc32(values: pa.Array) -> pa.Array:
-    """Unsigned CRC-32 of binary values."""
-    return pa.array([zlib.crc32(v.as_buffer()) for v in values], pa.int64())

@@ -25,6 +25,7 @@ from lotline.llm.text import by_volume, raw_bytes, utf8
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 CACHED_WORDS = 500_000
+VOLUME = 20 << 20  # bytes of text encoded at a time
 
 
 def byte_characters() -> dict[int, str]:
@@ -40,6 +41,7 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         tokenizer = Tokenizer.from_str(vocabulary)
         self.model, self.chars = tokenizer.model, byte_characters()
+        self.space = self.chars[32]
         self.pieces = regex.compile(PATTERN).findall
         self.cut = regex.compile(r"(?<=\S)(?= \S)").split
         self.known: dict[str, bytes] = {}
@@ -48,13 +50,17 @@ class WordEncoder:
             size[k] = len(token)
         self.n_bytes = size  # of the text that each id stands for
 
+    def ids(self, text: str) -> bytes:
+        """Ids of a word with what clings to it."""
+        return b"".join([self.known.get(p) or self.piece(p) for p in self.pieces(text)])
+
     def piece(self, text: str) -> bytes:
-        ids = self.known.get(text)
-        if ids is None:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
+        if text.isascii() and text.isprintable():
+            letters = text.replace(" ", self.space)
+        else:
             letters = text.encode().decode("latin-1").translate(self.chars)
-            ids = np.array([t.id for t in self.model.tokenize(letters)], np.uint32).tobytes()
+        ids = np.array([t.id for t in self.model.tokenize(letters)], np.uint32).tobytes()
+        if len(self.known) < CACHED_WORDS:  # frequent words come early
             self.known[text] = ids
         return ids
 
@@ -67,30 +73,33 @@ class WordEncoder:
         parts = plain.flatten()
         count = np.zeros(len(texts), np.int64)
         count[~odd] = pc.list_value_length(plain).to_numpy(zero_copy_only=False)
-        first = np.zeros(len(parts), bool)
-        first[(np.cumsum(count[~odd]) - count[~odd])] = True
         words = pc.dictionary_encode(parts)
-        index = words.indices.to_numpy().astype(np.int64) * 2 + first
-        distinct, index = np.unique(index, return_inverse=True)
-        names = words.dictionary
-        encoded = [b"".join(map(self.piece, self.pieces(w if k & 1 else " " + w)))
-                   for k, w in zip(distinct.tolist(), names.take(pa.array(distinct >> 1)).to_pylist())]
+        index = words.indices.to_numpy().astype(np.int32)
+        encoded = [self.ids(" " + w) for w in words.dictionary.to_pylist()]
+        first = np.cumsum(count[~odd]) - count[~odd]  # words without a space before them
+        begins = [self.ids(w) for w in parts.take(pa.array(first)).to_pylist()]
+        index[first] = len(encoded) + np.arange(len(first))
+        encoded += begins
         if odd.any():
-            extra = [[b"".join(map(self.piece, self.pieces(w))) for w in self.cut(t)]
-                     for t in texts.filter(pa.array(odd)).to_pylist()]
+            extra = [[self.ids(w) for w in self.cut(t)] for t in texts.filter(pa.array(odd)).to_pylist()]
             count[odd] = [len(x) for x in extra]
             where = np.repeat(odd, count)
-            merged = np.empty(len(where), np.int64)
+            merged = np.empty(len(where), np.int32)
             merged[~where] = index
             merged[where] = len(encoded) + np.arange(where.sum())
             index = merged
             encoded += [w for x in extra for w in x]
         size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         flat = np.frombuffer(b"".join(encoded), np.uint32)
-        n = size[index]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        ids = flat[np.repeat((np.cumsum(size) - size)[index] - ends[:-1], n) + np.arange(ends[-1])]
-        return ids, ends[np.concatenate([[0], np.cumsum(count)])]
+        start = np.cumsum(size) - size
+        ids = [np.zeros(0, np.uint32)]
+        for at in range(0, len(index), 100_000):  # copied in stretches that fit a processor's cache
+            part = index[at:at + 100_000]
+            n = size[part]
+            ends = np.cumsum(n)
+            ids.append(flat[np.repeat(start[part] - ends + n, n) + np.arange(ends[-1])])
+        ends = np.concatenate([[0], np.cumsum(size[index])])
+        return np.concatenate(ids), ends[np.concatenate([[0], np.cumsum(count)])]
 
 
 @lru_cache(maxsize=1)
@@ -117,7 +126,7 @@ def section_token_counts(docs: DataFrame, vocabulary: str, fields: tuple[str, ..
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(shared.value)
-        for b in by_volume(batches, "whole"):
+        for b in by_volume(batches, "whole", VOLUME):
             texts = utf8(b, "whole")
             data, bounds = raw_bytes(texts)
             starts = np.unique(np.concatenate([bounds[:-1], np.flatnonzero(data == 10) + 1]))

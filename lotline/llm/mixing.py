@@ -62,9 +62,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
 def takes(targets: DataFrame, block: int) -> DataFrame:
     """``key, index, times, shard``: how often the mixture takes each block of
     each source, and the first output shard that holds it."""
-    slots = F.round(F.col("target") / block).cast("long")
+    # A source's last block may be short, so slots follow from the blocks' mean length.
+    blocks = F.ceil(F.col("source_size") / block)
+    slots = F.round(F.try_divide(F.col("target") * blocks, "source_size")).cast("long")
     dealt = targets.withColumn("slots", slots).where("slots > 0").select(
-        "key", "slots", F.ceil(F.col("source_size") / block).alias("blocks"),
+        "key", "slots", blocks.alias("blocks"),
         (F.sum("slots").over(Window.orderBy("key")) - F.col("slots")).alias("before"),
         F.sum("slots").over(Window.partitionBy()).alias("all_slots"))
     step = 4096  # a source's slots are listed in steps, by many tasks

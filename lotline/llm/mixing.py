@@ -69,9 +69,11 @@ def takes(targets: DataFrame, block: int) -> DataFrame:
         "key", "slots", blocks.alias("blocks"),
         (F.sum("slots").over(Window.orderBy("key")) - F.col("slots")).alias("before"),
         F.sum("slots").over(Window.partitionBy()).alias("all_slots"))
-    step = 4096  # a source's slots are listed in steps, by many tasks
+    # A source's slots are listed in steps. They grow out of a few rows, so the number
+    # of tasks is given: adaptive execution would put rows this small into one task.
+    step, tasks = 4096, int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = (dealt.withColumn("step", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {step}"))))
-            .repartition("key", "step")
+            .repartition(tasks, "key", "step")
             .withColumn("rank", F.explode(F.expr(f"sequence(step * {step}, least(slots, (step + 1) * {step}) - 1)"))))
     slot = permuted(F.col("before") + F.col("rank"), F.col("all_slots"), F.lit("slots"))
     index = permuted(F.col("rank") % F.col("blocks"), F.col("blocks"), F.concat("key", F.expr("rank div blocks").cast("string")))

@@ -10,8 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field preceded by its comma: a double-quoted field with doubled
-# quotes as escapes, or an unquoted field without commas or quotes.
-_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+# quotes as escapes, or an unquoted field without commas or quotes. A quoted
+# field reads as quoted stretches side by side, and possessive repeats keep no
+# state per character, so a long field cannot overflow the stack.
+_FIELD = r',((?:"[^"]*")++|[^,"]*+)'
 _INT = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 

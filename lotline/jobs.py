@@ -22,8 +22,8 @@ from lotline.plans import loads
 from lotline.plans.archive import Archive
 from lotline.plans.staging import STAGED_COLUMNS
 from lotline.plans.warehouse import Warehouse, fact_rows, with_load_date
-from lotline.session import run_dir
-from lotline.sources import files, flatten, landing, responses
+from lotline.session import run_dir, shared_dir
+from lotline.sources import fetch, files, flatten, landing, responses
 from lotline.streaming import ingest, quarantine
 
 REFRESH_TICK = dt.datetime(2024, 3, 25, 3, 0, 0)
@@ -494,7 +494,9 @@ def clustered_fact_write(spark: SparkSession, data_dir: str) -> DataFrame:
 def availability_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged availability landed as CSV per region and tick, read back."""
     root = run_dir(spark, "availability_csv_export")
-    files.write_availability_csv(Archive(spark, data_dir).history, root)
+    a = Archive(spark, data_dir)
+    snapshots = a.json_snapshots.unionByName(a.csv.accepted.select("region", "batch_ts"))
+    files.write_availability_csv(a.history, root, snapshots)
     return files.read_availability_csv(spark, root)
 
 
@@ -572,3 +574,53 @@ def weather_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame
 def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that report readings but are never listed, per day."""
     return series.station_gaps(flatten_readings(spark, data_dir), Archive(spark, data_dir).all_feed_stations)
+
+
+def availability_regular_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free lots per car park and lot type on every tick, gaps filled with the last known count."""
+    shared_dir(spark)  # the series is checkpointed there
+    return series.regular_series(Archive(spark, data_dir).history)
+
+
+def carpark_local_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly free lots of each car park next to the rainfall at its nearest station."""
+    a = Archive(spark, data_dir)
+    nearest = series.nearest_stations(monthly_dimension_refresh(spark, data_dir), station_dimension_all_feeds(spark, data_dir))
+    return series.local_rainfall(a.history, a.weather, nearest)
+
+
+def latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream availability arrivals, keeping a board of the latest free lots current."""
+    root = run_dir(spark, "latest_availability")
+    q = ingest.start_ingest(spark, ingest.archive_sources(data_dir, _INGEST_TABLES[:2]),
+                            f"{root}/warehouse", f"{root}/checkpoint", board=True)
+    q.awaitTermination()
+    return Warehouse(spark, f"{root}/warehouse").read("latest_availability")
+
+
+def catalog_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog pages of every fetch, landed or not; requests for the missing ones are saved."""
+    a = Archive(spark, data_dir)
+    pages = responses.catalog_pages(a.carpark_info_responses)
+    endpoint = a.feed_catalog.where(F.col("feed") == schemas.CATALOG_FEED).agg(F.min("endpoint")).first()[0]
+    fetch.catalog_requests(pages, endpoint).write.parquet(run_dir(spark, "catalog_requests"))
+    return pages.drop("page_limit")
+
+
+def create_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recreate the model's tables empty and list their columns with the feed that fills them."""
+    columns = Warehouse(spark, run_dir(spark, "create_schema")).recreate()
+    feeds = Archive(spark, data_dir).feed_catalog.select(
+        "feed", F.explode(F.array("staging_table", "target_table")).alias("table_name"))
+    return columns.join(feeds.groupBy("table_name").agg(F.min("feed").alias("feed")), "table_name", "left")
+
+
+def gated_fact_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the batches that pass the load's checks; every batch with what was held back."""
+    wh = Warehouse(spark, run_dir(spark, "gated_fact_publish"))
+    a = Archive(spark, data_dir)
+    landed = a.csv.accepted.select("region", "batch_ts").join(a.json_snapshots, ["region", "batch_ts"], "left_anti")
+    batches = a.json_snapshots.unionByName(landed).withColumn("table_name", F.lit("carpark_availability"))
+    weather = responses.selected_weather(a.weather_responses, schemas.FACT_WEATHER_FEEDS)
+    return loads.publish_gated(wh, a.history, a.weather, batches.unionByName(weather.select(
+        F.col("page").alias("region"), "batch_ts", F.concat("feed", F.lit("_events")).alias("table_name"))))

@@ -28,6 +28,7 @@ PARTITIONED = {
     "rainfall_events": "load_date",
     "time": "load_date",
     "daily_carpark_partials": "load_date",
+    "latest_by_day": "load_date",
 }
 _TRACE = ", region INT, batch_ts TIMESTAMP_NTZ, load_date DATE"
 SCHEMAS = {
@@ -40,6 +41,8 @@ SCHEMAS = {
     "daily_carpark_partials": "month INT, day INT, carpark_id STRING, max_v INT, min_v INT,"
                               " sum_v BIGINT, count_v BIGINT, load_date DATE",
     "daily_carpark_stats": schemas.DAILY_STATS,
+    "latest_by_day": schemas.LATEST_AVAILABILITY + ", load_date DATE",
+    "latest_availability": schemas.LATEST_AVAILABILITY,
     "carpark": schemas.CARPARK_DIMENSION,
     "weather_stations": schemas.STATION_DIMENSION,
     "load_checks": schemas.CHECK_REPORT,
@@ -120,6 +123,19 @@ class Warehouse:
                                                schema=self.read(table).schema)
         return created
 
+    def recreate(self) -> DataFrame:
+        """Replace the model's declared tables by empty ones. Returns their
+        columns: ``table_name, position, column_name, data_type``."""
+        columns = []
+        for table, ddl in schemas.DECLARED.items():
+            part = PARTITIONED.get(table)
+            w = self.spark.createDataFrame([], SCHEMAS.get(table, ddl)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static")
+            (w.partitionBy(part) if part else w).parquet(self.path(table))
+            declared = self.spark.createDataFrame([], ddl).dtypes
+            columns += [(table, k, name, kind) for k, (name, kind) in enumerate(declared, 1)]
+        return self.spark.createDataFrame(columns, "table_name STRING, position INT, column_name STRING, data_type STRING")
+
     def insert_rows(self, table: str, rows: list[tuple]) -> None:
         """Append literal rows, given in the table's column order."""
         part = PARTITIONED.get(table)

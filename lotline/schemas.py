@@ -77,6 +77,25 @@ DAILY_STATS = (
     "month INT, day INT, carpark_id STRING, max_lots_available INT,"
     " min_lots_available INT, average_lots_available BIGINT"
 )
+# The model's tables, as users declare them; stored tables may have more columns.
+DECLARED = {
+    "staging_temperature": TEMPERATURE_FACT,
+    "temperature_events": TEMPERATURE_FACT,
+    "staging_rainfall": RAINFALL_FACT,
+    "rainfall_events": RAINFALL_FACT,
+    "staging_carpark_availability": "date_time TIMESTAMP_NTZ, carpark_id STRING, lot_type STRING,"
+                                    " lots_available INT, total_lots INT",
+    "carpark_availability": AVAILABILITY_FACT,
+    "staging_weather_station_info": STATION_DIMENSION,
+    "weather_stations": STATION_DIMENSION,
+    "staging_carpark_info": "carpark_id STRING, carpark_location STRING, carpark_latitude DOUBLE,"
+                            " carpark_longitude DOUBLE",
+    "carpark": CARPARK_DIMENSION,
+    "time": TIME_DIMENSION,
+}
+LATEST_AVAILABILITY = (
+    "region INT, carpark_id STRING, lot_type STRING, as_of TIMESTAMP_NTZ, lots_available BIGINT, total_lots BIGINT"
+)
 CHECK_REPORT = (
     "check STRING, table_name STRING, batch_ts TIMESTAMP_NTZ, expected BIGINT,"
     " actual BIGINT, passed BOOLEAN"

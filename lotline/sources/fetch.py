@@ -39,6 +39,7 @@ from lotline.functions.timefmt import tick_sequence, tick_text
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUEST_COLUMNS = ("feed", "endpoint", "page", "batch_ts", "params")
+CLOCK = dt.timezone(dt.timedelta(hours=8))  # the feeds' wall clock
 FETCHED_SCHEMA = (
     "feed STRING, page INT, batch_ts TIMESTAMP_NTZ, url STRING, fetched_at TIMESTAMP_NTZ,"
     " status INT, body STRING"
@@ -70,15 +71,17 @@ class HttpFetcher:
 class FolderFetcher:
     """Serves requests from saved bodies: ``<root>/feed=<f>/page=<p>/day=<yyyy-MM-dd>/``
     holds JSON lines ``{"tick": <yyyyMMddTHHmmss>, "body": <text>}``. A tick
-    absent from its day is a 404. A day's bodies are read once per task and
-    kept for the task's other requests. The folder must be readable from
-    every executor."""
+    absent from its day is a 404. A day's bodies are kept until a request asks
+    for another day. The folder must be mounted on every executor; addresses
+    of object stores are refused, as their files would all seem absent."""
 
     def __init__(self, root: str):
         if root.startswith("file:"):
             root = urllib.parse.urlparse(root).path
+        if "://" in root:
+            raise ValueError(f"not a mounted folder: {root}")
         self.root = root.rstrip("/")
-        self._days: dict[tuple, dict] = {}
+        self._day: tuple[str, dict] = ("", {})
 
     def url(self, request: dict) -> str:
         return f"{self._folder(request)}#{request['tick']}"
@@ -89,7 +92,7 @@ class FolderFetcher:
                 f"day={t[0:4]}-{t[4:6]}-{t[6:8]}")
 
     def _bodies(self, folder: str) -> dict:
-        if folder not in self._days:
+        if folder != self._day[0]:
             bodies = {}
             for path in sorted(glob.glob(os.path.join(folder, "*"))):
                 if os.path.basename(path).startswith(("_", ".")):
@@ -99,8 +102,8 @@ class FolderFetcher:
                         if line.strip():
                             rec = json.loads(line)
                             bodies[rec["tick"]] = rec.get("body")
-            self._days[folder] = bodies
-        return self._days[folder]
+            self._day = folder, bodies
+        return self._day[1]
 
     def __call__(self, request: dict) -> tuple[int, str | None]:
         bodies = self._bodies(self._folder(request))
@@ -142,6 +145,17 @@ def day_requests(feeds: list[tuple[str, str]], days: DataFrame) -> DataFrame:
                  F.col("page").cast("string")).alias("params"))
 
 
+def catalog_requests(pages: DataFrame, endpoint: str) -> DataFrame:
+    """One request, with offset and limit, for each catalog page that has not
+    landed. ``pages`` comes from :func:`lotline.sources.responses.catalog_pages`;
+    a page whose size no response tells is asked for without a limit."""
+    limit = F.concat(F.lit("&limit="), F.col("page_limit").cast("string"))
+    return pages.where(~F.col("landed")).select(
+        F.lit("carpark_info").alias("feed"), F.lit(endpoint).alias("endpoint"),
+        F.col("page_offset").alias("page"), "batch_ts",
+        F.concat(F.lit("offset="), F.col("page_offset").cast("string"), F.coalesce(limit, F.lit(""))).alias("params"))
+
+
 def _fetch_batches(fetcher: Fetcher):
     def run(batches):
         for pdf in batches:
@@ -150,7 +164,7 @@ def _fetch_batches(fetcher: Fetcher):
                 status, body = fetcher(r)
                 url = fetcher.url(r) if hasattr(fetcher, "url") else r["params"]
                 out.append((r["feed"], r["page"], r["batch_ts"], url,
-                            dt.datetime.now().replace(microsecond=0), status, body))
+                            dt.datetime.now(CLOCK).replace(microsecond=0, tzinfo=None), status, body))
             yield pd.DataFrame(out, columns=["feed", "page", "batch_ts", "url", "fetched_at",
                                              "status", "body"])
     return run
@@ -159,18 +173,18 @@ def _fetch_batches(fetcher: Fetcher):
 def fetch(requests: DataFrame, fetcher: Fetcher, partitions: int) -> DataFrame:
     """Fetch every request; ``partitions`` bounds the requests in flight."""
     req = requests.select(*REQUEST_COLUMNS, tick_text("batch_ts").alias("tick"))
-    # requests of one feed and page stay together and in time order, so a
-    # fetcher that reads a day at a time reads each day once per task
-    req = req.repartition(partitions, "feed", "page").sortWithinPartitions("feed", "page", "batch_ts")
+    # a day's requests of one feed and page stay together and in time order, so a
+    # fetcher that reads a day at a time reads each day once
+    req = (req.repartition(partitions, "feed", "page", F.to_date("batch_ts"))
+           .sortWithinPartitions("feed", "page", "batch_ts"))
     return req.mapInPandas(_fetch_batches(fetcher), FETCHED_SCHEMA)
 
 
 def land(fetched: DataFrame, root: str) -> DataFrame:
-    """Write fetched attempts once (one folder per day of tick) and return the
-    landed table with a response_id derived from the attempt's identity."""
+    """Add fetched attempts to those landed before (one folder per day of tick)
+    and return all of them, with a response_id derived from the attempt's identity."""
     (fetched.withColumn("load_date", F.to_date("batch_ts"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").parquet(root))
+     .write.mode("append").partitionBy("load_date").parquet(root))
     landed = fetched.sparkSession.read.schema(FETCHED_SCHEMA + ", load_date DATE").parquet(root)
     rid = F.xxhash64("feed", "page", "batch_ts", "fetched_at", "url")
     return landed.select(rid.alias("response_id"), "feed", "batch_ts", "page", "fetched_at",

@@ -26,17 +26,24 @@ def _path_part(pattern: str) -> F.Column:
     return F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
 
 
-def write_availability_csv(staged: DataFrame, root: str) -> None:
+def write_availability_csv(staged: DataFrame, root: str, snapshots: DataFrame | None = None) -> None:
     """Land staged availability as CSV, one file per region and tick, header
-    first, columns in the staging order, times as yyyy-MM-dd HH:mm:ss."""
-    out = staged.select(
-        F.col("region"), tick_text("batch_ts").alias("tick"),
-        csv_time_text("date_time").alias("date_time"), "carpark_id", "lot_type",
-        "lots_available", "total_lots",
-    )
-    (out.repartition("region", "tick").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
-     .partitionBy("region", "tick").csv(root))
+    first, columns in the staging order, times as yyyy-MM-dd HH:mm:ss.
+
+    ``snapshots`` (region, batch_ts) lists those that get a file even without
+    rows. Lines are written as text, since a CSV writer starts no file, and so
+    writes no header, for a tick without rows.
+    """
+    key = ["region", tick_text("batch_ts").alias("tick")]
+    fields = F.struct(csv_time_text("date_time").alias("date_time"), *schemas.LANDED_COLUMNS[1:])
+    lines = staged.select(*key, F.lit(1).alias("part"), F.to_csv(fields, CSV_OPTIONS).alias("line"))
+    files = staged.select("region", "batch_ts")
+    if snapshots is not None:
+        files = files.unionByName(snapshots.select("region", "batch_ts"))
+    heads = files.distinct().select(*key, F.lit(0).alias("part"), F.lit(",".join(schemas.LANDED_HEADER)).alias("line"))
+    (heads.unionByName(lines).repartition("region", "tick").sortWithinPartitions("region", "tick", "part")
+     .select("region", "tick", "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("region", "tick").text(root))
 
 
 def read_availability_csv(spark: SparkSession, root: str) -> DataFrame:

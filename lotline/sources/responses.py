@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline import schemas
+from lotline.functions.text import strict_int
 from lotline.sources import raw
 
 OK, EMPTY, MALFORMED, HTTP_ERROR = "ok", "empty", "malformed", "http_error"
@@ -130,6 +131,33 @@ def snapshot_selection(weather: DataFrame, availability: DataFrame, catalog: Dat
     )
 
 
+def catalog_pages(catalog: DataFrame) -> DataFrame:
+    """``batch_ts, page_offset, attempts, landed, records, page_limit`` of every catalog
+    page that was asked for or that a selected response of the same fetch calls for.
+
+    A response tells its offset, the page size and the total number of records,
+    and so where all pages of its catalog start. ``records`` counts those of
+    the page's selected response; ``page_limit`` is the page size to ask for.
+    """
+    result = F.col("payload.result")
+    offset, limit, total = [strict_int(result[c]).cast("long") for c in ("offset", "limit", "total")]
+    page, none = F.col("page").cast("long"), F.lit(None).cast("long")
+
+    def row(at, records, size):
+        return F.struct(at.alias("page_offset"), records.alias("records"), size.alias("page_limit"))
+
+    starts = F.when((limit >= 1) & (total >= 1) & offset.isNotNull(), F.sequence(F.lit(0).cast("long"), total - 1, limit))
+    called = F.transform(F.coalesce(starts, F.array().cast("array<bigint>")), lambda d: row(page - offset + d, none, limit))
+    own = F.array(row(page, F.size(result["records"]).cast("long"), none))
+    told = selected_catalog(catalog).select("batch_ts", F.inline(F.concat(own, called))).withColumn("attempts", F.lit(0))
+    asked = catalog.select("batch_ts", F.col("page_offset").cast("long").alias("page_offset"),
+                           none.alias("records"), none.alias("page_limit"), F.lit(1).alias("attempts"))
+    return (asked.unionByName(told).groupBy("batch_ts", "page_offset")
+            .agg(F.sum("attempts").alias("attempts"), F.max("records").alias("records"), F.max("page_limit").alias("page_limit"))
+            .select("batch_ts", F.col("page_offset").cast("int").alias("page_offset"), "attempts",
+                    F.col("records").isNotNull().alias("landed"), "records", "page_limit"))
+
+
 def selected_weather(weather: DataFrame, feeds=schemas.WEATHER_FEEDS) -> DataFrame:
     """Selected weather responses of the given feeds, parsed."""
     attempts = raw.responses(weather=weather.where(F.col("feed").isin(*feeds)))

@@ -27,11 +27,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     b = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if master.startswith("local"):
-        # A single machine reads archives of a few megabytes; a smaller
-        # per-file cost lets one file split across all local cores. On a
-        # cluster the split size follows the data volume and this is moot.
-        conf["spark.sql.files.openCostInBytes"] = str(512 * 1024)
     conf.update(extra or {})
     for k, v in conf.items():
         b = b.config(k, v)

@@ -8,9 +8,12 @@ Id 0 ends a text, and the input before a text's first word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
-HIDDEN, STREAMS, WINDOW = 24, 64, 32
+HIDDEN, STREAMS, WINDOW = 24, 256, 32
+STEPS = 64  # windows that a small batch of texts is cut into, at least
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -69,31 +72,47 @@ class Network:
                 back[at] += d @ w["word"][lo:hi]
         return log_p, back
 
-    def train(self, ids: np.ndarray, passes: int = 2, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over texts laid end to end."""
-        length = (len(ids) - 1) // STREAMS
-        if length < WINDOW:
-            return
-        y = ids[1:length * STREAMS + 1].reshape(STREAMS, length).T
-        x = ids[:length * STREAMS].reshape(STREAMS, length).T
+    def train(self, batches: Iterable[np.ndarray], rate: float = 0.01) -> int:
+        """Truncated backpropagation through time over each batch of texts laid
+        end to end; returns the number of ids. The last stream is filled up from
+        the batch's start, so that every id is learned from."""
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.w.items()}
-        steps, total = 0, passes * (length // WINDOW)
-        for _ in range(passes):
-            h = np.zeros((STREAMS, HIDDEN), np.float32)
-            for t in range(0, length - WINDOW + 1, WINDOW):
+        steps = seen = 0
+        for ids in batches:
+            if not len(ids):
+                continue
+            seen += len(ids)
+            streams = int(np.clip(len(ids) // (WINDOW * STEPS), 1, STREAMS))
+            length = -(-len(ids) // streams)
+            y = np.resize(ids, streams * length).reshape(streams, length).T
+            x = np.concatenate([[0], np.resize(ids, streams * length)[:-1]]).reshape(streams, length).T
+            h = np.zeros((streams, HIDDEN), np.float32)
+            for t in range(0, length, WINDOW):
                 grad, h = self.window(x[t:t + WINDOW], y[t:t + WINDOW], h)
                 steps += 1
-                size = np.sqrt(sum(float((g * g).sum()) for g in grad.values()))
-                scale = rate * (1 - 0.9 * steps / total) * np.sqrt(1 - 0.99 ** steps) / (1 - 0.9 ** steps)
-                for k, g in grad.items():
-                    g *= min(1.0, 1 / (size + 1e-9))
-                    m, v = moments[k]
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    self.w[k] -= scale * m / (np.sqrt(v) + 1e-8)
+                size = np.sqrt(sum(float(np.vdot(g, g)) for _, g in grad.values()))
+                scale = np.float32(rate * np.sqrt(1 - 0.99 ** steps) / (1 - 0.9 ** steps))
+                for k, (at, g) in grad.items():
+                    g *= np.float32(min(1.0, 1 / (size + 1e-9)))
+                    m, v = (old[at] for old in moments[k])
+                    m += np.float32(0.1) * (g - m)
+                    v += np.float32(0.01) * (g * g - v)
+                    moments[k][0][at], moments[k][1][at] = m, v
+                    self.w[k][at] -= scale * m / (np.sqrt(v) + np.float32(1e-8))
+        return seen
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.w.values()])
+
+    def load(self, flat: np.ndarray) -> None:
+        """Takes over weights that :meth:`flat` gave."""
+        ends = np.cumsum([v.size for v in self.w.values()])
+        self.w = {k: part.reshape(v.shape).copy() for (k, v), part in zip(self.w.items(), np.split(flat, ends[:-1]))}
 
     def window(self, x: np.ndarray, y: np.ndarray, h: np.ndarray):
-        """Gradients over one window, and the state that the next one carries on."""
+        """Gradients over one window, each with the rows it is for, and the state
+        that the next window carries on."""
         inputs, kept, states = self.w["input"][x], [], []
         for t in range(len(x)):
             h = h * (x[t] != 0)[:, None]  # a new text starts without memory
@@ -102,7 +121,7 @@ class Network:
             states.append(after)
             h = after
         grad = {"word": np.zeros_like(self.w["word"]), "word_bias": np.zeros_like(self.w["word_bias"])}
-        back = self.output(np.concatenate(states), y.ravel(), grad)[1].reshape(len(x), STREAMS, HIDDEN)
+        back = self.output(np.concatenate(states), y.ravel(), grad)[1].reshape(len(x), len(h), HIDDEN)
         d_in = np.empty_like(inputs)
         grad["state"], d = np.zeros_like(self.w["state"]), 0
         for t in reversed(range(len(x))):
@@ -116,9 +135,9 @@ class Network:
             d = (d * z + gate @ self.w["state"].T) * (x[t] != 0)[:, None]
         order = np.argsort(x.ravel(), kind="stable")
         ids, first = np.unique(x.ravel()[order], return_index=True)
-        grad["input"] = np.zeros_like(self.w["input"])
-        grad["input"][ids] = np.add.reduceat(d_in.reshape(-1, d_in.shape[-1])[order], first)
-        return grad, h
+        rows = {k: (slice(None), g) for k, g in grad.items()}
+        rows["input"] = ids, np.add.reduceat(d_in.reshape(-1, d_in.shape[-1])[order], first)
+        return rows, h
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Natural log probability of each whole text, given by its ids up to

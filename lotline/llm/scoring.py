@@ -3,16 +3,21 @@
 Words are counted over all training documents. The most frequent ones go to
 every task; a document's remaining words are joined to the full table of
 counts. The recurrent network predicts the most frequent words one by one and
-all others together, shared out by their counts.
+all others together, shared out by their counts. It learns from every training
+document: each task trains a copy of it on its own texts, and the copies' mean
+goes into the next round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +26,11 @@ from lotline.llm.tables import saved
 from lotline.llm.text import by_volume, sums, utf8, words
 
 FREQUENT = 1_000_000  # words whose counts go to every task, at most
-VOCABULARY = 2047  # words that the network knows by themselves, the end of a text included
+VOCABULARY = 2047  # words that the network knows by themselves, the end of a text included; more in a large corpus
+ROUNDS = 3  # times that the tasks' networks are averaged in a pass over the texts
+LEAST_TOKENS = 4_000_000  # a smaller corpus is passed over again, up to MOST_PASSES times
+MOST_PASSES = 4
+SLICE = 1 << 13  # weights averaged at a time
 END = ""  # no word is empty
 
 
@@ -48,17 +57,49 @@ def network_ids(ids: np.ndarray, size: int) -> np.ndarray:
     return np.where((ids < 0) | (ids >= size), size, ids)
 
 
-def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 5 = 1",
-                    train_tokens: int = 2_000_000) -> DataFrame:
+def mean_weights(copies: pa.Table) -> pa.Table:
+    """Mean of one slice of the weights over all tasks, by the tokens they learned from."""
+    copies = copies.sort_by("task")
+    n = copies["n"].to_numpy().astype(np.float64)
+    total = sum(k * np.frombuffer(w.as_py(), np.float32) for k, w in zip(n / n.sum(), copies["weights"]))
+    return pa.table({"slice": copies["slice"][:1], "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
+def train_network(network: Network, texts: DataFrame, known: Broadcast, size: int, n_tokens: int) -> None:
+    """Fits ``network`` to all of ``texts`` (doc_id, text), which stay in their tasks."""
+    passes = int(np.clip(LEAST_TOKENS // max(1, n_tokens), 1, MOST_PASSES))
+    for k in range(passes * ROUNDS):
+        start = texts.sparkSession.sparkContext.broadcast(network)
+        rate = 0.01 * (1 - 0.9 * k / (passes * ROUNDS))
+
+        def train(batches, start=start, rate=rate):
+            own = deepcopy(start.value)
+            n = own.train((network_ids(word_ids(utf8(b, "text"), known.value[0])[0], size)
+                           for b in by_volume(batches, "text")), rate)
+            flat, task = own.flat(), TaskContext.get().partitionId()
+            for at in range(0, len(flat) if n else 0, SLICE):
+                yield pa.record_batch({"slice": [at // SLICE], "task": [task], "n": [n],
+                                       "weights": pa.array([flat[at:at + SLICE].tobytes()], pa.binary())})
+
+        part = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == k % ROUNDS).select("text")
+        mean = (part.mapInArrow(train, "slice long, task long, n long, weights binary")
+                .groupBy("slice").applyInArrow(mean_weights, "slice long, weights binary").toArrow().sort_by("slice"))
+        if mean.num_rows:
+            network.load(np.frombuffer(b"".join(mean["weights"].to_pylist()), np.float32))
+        start.unpersist()
+
+
+def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 5 = 1") -> DataFrame:
     """Scores of whole texts under a model of the documents that are not held out.
 
     Returns ``doc_id, held_out, n_tokens`` (words and the end), ``n_known``
     (tokens that training text has), ``train_tokens``, ``base_score`` (log10
     probability by smoothed counts) and ``score`` (log10 probability by the
-    recurrent network). Counts cover all training documents; the network's
-    weights are fitted on whole documents of about ``train_tokens`` tokens
-    from them. A missing text is empty, that is its end alone; a document
-    without id is not held out; repeated rows count and are scored each.
+    recurrent network). Counts and the network's weights follow from all
+    training documents, and the number of words that the network knows grows
+    with the square root of their tokens. A missing text is empty, that is its
+    end alone; a document without id is not held out; repeated rows count and
+    are scored each.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
@@ -73,21 +114,12 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
     ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     known = pa.concat_arrays([pa.array([END]), *[c.cast(pa.string()) for c in top["word"].chunks]])
     known_n = np.concatenate([[ends], top["n"].to_numpy()])
-    size = min(VOCABULARY, len(known))
+    size = min(max(VOCABULARY, isqrt(of.n)), len(known))
     rest = float(of.n - known_n[:size].sum()), max(0, of.v - size)
 
-    share = min(1.0, train_tokens / max(1, of.n))
     shared = spark.sparkContext.broadcast((known.slice(0, size), known, known_n))
-
-    def sample_ids(batches):
-        for b in by_volume(batches, "text"):
-            ids = network_ids(word_ids(utf8(b, "text"), shared.value[0])[0], size)
-            yield pa.record_batch({"ids": pa.array([ids.astype(np.uint16).tobytes()], pa.binary())})
-
-    chosen = seen.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    text = b"".join(r.ids for r in chosen.select("text").mapInArrow(sample_ids, "ids binary").collect())
     network = Network(np.append(known_n[:size], rest[0]))
-    network.train(np.concatenate([[0], np.frombuffer(text, np.uint16).astype(np.int64)]))
+    train_network(network, seen, shared, size, of.n)
     model = spark.sparkContext.broadcast(network)
     rest_log, all_log = np.log10([rest[0] + 0.5 * (rest[1] + 1), of.n + 0.5 * (of.v + 1)])
 

@@ -45,6 +45,7 @@ STOP_SETS = [frozenset(v.split()) for v in STOP_WORDS.values()]
 
 SHORT = 70  # characters
 FEW_STOP_WORDS, MANY_STOP_WORDS, MANY_LINKS = 0.2, 0.3, 0.3
+LISTINGS = frozenset("pre td th".split())  # hold code and data, which have few stop words
 
 
 def set_aside(name: str, attributes: str, within: bool | None) -> bool:
@@ -56,10 +57,12 @@ def set_aside(name: str, attributes: str, within: bool | None) -> bool:
     return bool(ROLES.search(attributes)) or any(ASIDE_NAME.search("".join(m)) for m in NAMES.findall(attributes))
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, bool | None]]:
-    """(text, characters in links, marked) of every block in page order.
+def blocks(page: str) -> Iterator[tuple[str, int, bool | None, bool]]:
+    """(text, characters in links, marked, listing) of every block in page order.
 
-    ``marked`` is True within an article or main element and None elsewhere.
+    ``marked`` is True within an article or main element and None elsewhere;
+    ``listing`` tells code and table cells. A top heading's link counts as
+    text, because it leads to the page itself.
     What stands beside the text leaves one empty block that is marked False.
     """
     opened: list[tuple[str, bool | None]] = [("", None)]
@@ -75,9 +78,10 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool | None]]:
         name = (m[3] or "").lower() if m else "html"
         if name in BLOCKS:
             if joined := " ".join(html.unescape("".join(parts)).split()):
-                yield joined, links, marked
+                within = {element for element, _ in opened}
+                yield joined, 0 if "h1" in within else links, marked, not LISTINGS.isdisjoint(within)
             elif dropped:
-                yield "", 0, False
+                yield "", 0, False, False
             parts, links, dropped = [], 0, False
         if not m:
             return
@@ -105,39 +109,47 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool | None]]:
             break  # a stray end tag closes nothing outside the article
 
 
-def first_label(text: str, links: int, marked: bool | None) -> bool | None:
+def stop_word_density(text: str) -> float:
+    words = [w.strip(".,;:!?\"'()") for w in text.lower().split()]
+    return max(sum(w in s for w in words) for s in STOP_SETS) / len(words)
+
+
+def first_label(text: str, links: int, marked: bool | None, listing: bool, density: float | None) -> bool | None:
     """Main text, boilerplate, or None if the block's own text doesn't tell."""
-    if marked is not None:
-        return marked
-    if links > MANY_LINKS * len(text):
+    if marked is False or links > MANY_LINKS * len(text):
         return False
     if len(text) < SHORT:
         return None
-    words = text.lower().split()
-    density = max(sum(w.strip(".,;:!?\"'()") in s for w in words) for s in STOP_SETS) / len(words)
-    return density >= MANY_STOP_WORDS or (None if density >= FEW_STOP_WORDS else False)
+    if marked or density is None or density >= MANY_STOP_WORDS:
+        return True
+    return None if listing or density >= FEW_STOP_WORDS else False
 
 
 def main_text(page: str) -> str:
     """The page's main blocks, one to a line.
 
-    A page with an article or main element names its main text itself.
-    Elsewhere, an undecided block takes the label of the nearest decided one;
-    it is kept if two are as near and differ, or if there is none.
+    Long blocks in an article or main element are main text unless they are
+    links. An undecided block takes the label of the nearest decided one, of
+    those in such elements if it is in one and of the others if not; it is kept
+    if two are as near and differ. If there is none, it is kept unless it stands
+    outside the article or main element that holds the main text.
     """
     found = list(blocks(page))
-    if any(marked for *_, marked in found):
-        return "\n".join(text for text, _, marked in found if marked)
-    labels = [first_label(*block) for block in found]
-    decided = [k for k, label in enumerate(labels) if label is not None]
+    density = [stop_word_density(text) if marked is not False and len(text) >= SHORT and links <= MANY_LINKS * len(text) else None
+               for text, links, marked, _ in found]
+    labels = [first_label(*block, d) for block, d in zip(found, density)]
+    inside = [marked is True for _, _, marked, _ in found]
+    decided = {side: [k for k, label in enumerate(labels) if label is not None and inside[k] == side] for side in (True, False)}
+    named = any(i and label is not False for i, label in zip(inside, labels))
     out = []
     for k, (text, *_) in enumerate(found):
         label = labels[k]
         if label is None:
-            at = bisect(decided, k)
-            near = decided[max(0, at - 1):at + 1]
+            of = decided[inside[k]]
+            at = bisect(of, k)
+            near = of[max(0, at - 1):at + 1]
             least = min((abs(x - k) for x in near), default=0)
-            label = not near or any(labels[x] for x in near if abs(x - k) == least)
+            label = any(labels[x] for x in near if abs(x - k) == least) if near else inside[k] or not named
         if label and text:
             out.append(text)
     return "\n".join(out)

@@ -27,6 +27,21 @@ def test_blocks_without_an_article_go_by_their_words():
     assert pages.main_text(page) == f"Title\n{LONG}\nYes.\n{LONG}"
 
 
+def test_body_beside_article_cards_is_kept():
+    card = '<article><h3><a href="/n">Another story of the town</a></h3><p>Read on.</p></article>'
+    assert pages.main_text(f"<body><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div>{card}{card}</body>") == f"Title\n{LONG}\n{LONG}"
+
+
+def test_link_lists_in_main_are_dropped():
+    page = f'<main><h1><a href="/">Title</a></h1><p>{LONG}</p><p>Short.</p><ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul></main><p>Tagline'
+    assert pages.main_text(page) == f"Title\n{LONG}\nShort."
+
+
+def test_code_between_prose_is_kept():
+    code = "for k in range(10): total[k] += values[k] * weights[k]; print(total[k], values[k])"
+    assert pages.main_text(f"<p>{LONG}</p><pre>{code}</pre><p>{LONG}</p>") == f"{LONG}\n{code}\n{LONG}"
+
+
 @pytest.mark.parametrize("page, text", [("", ""), ("plain text", "plain text"), ("<p>a < b</p>", "a < b"), ("<p>cut<a hre", "cut"),
                                         ("<main><p>one</div></p><p>two</main>", "one\ntwo"), ("<article></article>", "")])
 def test_odd_pages(page, text):

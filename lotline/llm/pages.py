@@ -1,9 +1,9 @@
 """Main text of web pages by rules for blocks, in two passes.
 
 The first pass classifies each block of text by the element that holds it,
-its length, its share of link text and its density of stop words. Short
-blocks stay undecided; the second pass gives them the label of the nearest
-decided neighbours.
+its length, its share of link text and, in languages with a list of them, its
+density of stop words. Short blocks stay undecided; the second pass gives them
+the label of the nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -45,6 +45,8 @@ STOP_SETS = [frozenset(v.split()) for v in STOP_WORDS.values()]
 
 SHORT = 70  # characters
 FEW_STOP_WORDS, MANY_STOP_WORDS, MANY_LINKS = 0.2, 0.3, 0.3
+PROSE = 0.25  # share of a page's long text with many stop words that tells its language
+LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", re.I)
 LISTINGS = frozenset("pre td th".split())  # hold code and data, which have few stop words
 
 
@@ -114,8 +116,19 @@ def stop_word_density(text: str) -> float:
     return max(sum(w in s for w in words) for s in STOP_SETS) / len(words)
 
 
+def has_stop_words(page: str, found: list[tuple], density: list[float | None]) -> bool:
+    """Whether the page is in a language whose stop words are listed."""
+    declared = LANGUAGE.search(page)
+    if declared and declared[1].lower() not in STOP_WORDS:
+        return False
+    long = [(len(text), d) for (text, *_), d in zip(found, density) if d is not None]
+    return sum(n for n, d in long if d >= MANY_STOP_WORDS) >= PROSE * sum(n for n, _ in long)
+
+
 def first_label(text: str, links: int, marked: bool | None, listing: bool, density: float | None) -> bool | None:
-    """Main text, boilerplate, or None if the block's own text doesn't tell."""
+    """Main text, boilerplate, or None if the block's own text doesn't tell.
+
+    ``density`` is None where stop words tell nothing."""
     if marked is False or links > MANY_LINKS * len(text):
         return False
     if len(text) < SHORT:
@@ -137,6 +150,8 @@ def main_text(page: str) -> str:
     found = list(blocks(page))
     density = [stop_word_density(text) if marked is not False and len(text) >= SHORT and links <= MANY_LINKS * len(text) else None
                for text, links, marked, _ in found]
+    if not has_stop_words(page, found, density):
+        density = [None] * len(found)
     labels = [first_label(*block, d) for block, d in zip(found, density)]
     inside = [marked is True for _, _, marked, _ in found]
     decided = {side: [k for k, label in enumerate(labels) if label is not None and inside[k] == side] for side in (True, False)}

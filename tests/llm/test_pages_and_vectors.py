@@ -37,6 +37,13 @@ def test_link_lists_in_main_are_dropped():
     assert pages.main_text(page) == f"Title\n{LONG}\nShort."
 
 
+@pytest.mark.parametrize("lang", ["", ' lang="ru"'])
+def test_languages_without_stop_words_go_by_length_and_links(lang):
+    text = "Река течёт к морю, и жители города гуляют вдоль неё по вечерам, когда тихо и воздух мягок."
+    page = f'<html{lang}><body><h2>Река</h2><p>{text}</p><p>Да.</p><p>{text}</p><p><a href="/x">{text}</a></p></body></html>'
+    assert pages.main_text(page) == f"Река\n{text}\nДа.\n{text}"
+
+
 def test_code_between_prose_is_kept():
     code = "for k in range(10): total[k] += values[k] * weights[k]; print(total[k], values[k])"
     assert pages.main_text(f"<p>{LONG}</p><pre>{code}</pre><p>{LONG}</p>") == f"{LONG}\n{code}\n{LONG}"

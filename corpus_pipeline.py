@@ -7,9 +7,10 @@ stage's documents to the shared folder before the next one reads them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.llm import contamination, jobs, mixing, quality, simhash
-from lotline.llm.tables import saved
+from lotline.llm.tables import numbered, saved
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -18,9 +19,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-copies."""
-    kept = simhash.near_duplicates(docs).select("component_id").distinct()
-    return docs.join(kept, docs.doc_id == kept.component_id, "left_semi").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of near-copies: the one with the smallest id.
+
+    Documents are told apart by row, so those without an id, and different
+    texts that share one, each stay. A document without an id is kept only if
+    none of its near-copies has one.
+    """
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(best["_row"].alias("_row")).select("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

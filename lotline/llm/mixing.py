@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import saved
+from lotline.llm.tables import numbered, saved
 
 BLOCK = 128  # words
 SHARD_SLOTS = 100_000  # blocks of an output shard
@@ -90,16 +90,21 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = BL
     code-point order, a missing one last. A missing text has no words and gives
     no piece. Repeated rows are documents of their own, and runs over the same rows agree.
     """
+    return row_pieces(docs.withColumn("_row", F.monotonically_increasing_id()), weights, block).drop("_row")
+
+
+def row_pieces(docs: DataFrame, weights: tuple[float, ...], block: int) -> DataFrame:
+    """:func:`mix` of rows with a number ``_row``, which the result has too."""
     text = F.btrim("text", F.lit(SPACE))
     size = F.when(F.length(text) > 0, F.size(F.split(text, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
-    rows = saved(docs.select("doc_id", "source", size.alias("size"),
+    rows = saved(docs.select("_row", "doc_id", "source", size.alias("size"), F.xxhash64("text").alias("digest"),
                              F.when(F.col("source").isNull(), "2").otherwise(F.concat(F.lit("1"), "source")).alias("key")), "sizes")
     stretches = 1 + int(rows.count() ** 0.5)  # so many numbers of documents, of so many documents each
-    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "size"), F.lit(stretches)))
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64(F.coalesce("doc_id", "digest"), "size"), F.lit(stretches)))
     sums = rows.groupBy("key", "stretch").agg(F.sum("size").alias("n"))
     targets = saved(source_targets(sums.groupBy("key").agg(F.sum("n").alias("source_size")), weights, MOST_TAKES), "targets")
     starts = sums.withColumn("before", F.sum("n").over(Window.partitionBy("key").orderBy("stretch")) - F.col("n")).drop("n")
-    within = Window.partitionBy("key", "stretch").orderBy("doc_id", "size")
+    within = Window.partitionBy("key", "stretch").orderBy("doc_id", "size", "digest")
     placed = (rows.withColumn("nth", F.row_number().over(within))
               .withColumn("inside", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
               .join(starts, ["key", "stretch"])
@@ -110,22 +115,23 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = BL
     last = F.least((F.col("index") + 1) * block - F.col("start"), F.col("size"))
     piece = F.struct(first.alias("first"), (last - first).alias("words"), "times")
     return (parts.join(takes(targets, block), ["key", "index"], "left")
-            .groupBy("key", "stretch", "nth", "doc_id", "source", "size")
+            .groupBy("key", "stretch", "nth", "_row", "doc_id", "source", "size")
             .agg(F.coalesce(F.sum((last - first) * F.col("times")), F.lit(0)).alias("taken"), F.min("shard").alias("shard"),
                  F.array_sort(F.collect_list(F.when(F.col("times") > 0, piece))).alias("pieces"))
             .join(targets, "key")
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "shard", "pieces"))
+            .select("_row", "doc_id", "source", "size", "source_size", "target", "taken", "shard", "pieces"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), block: int = BLOCK) -> DataFrame:
     """The mixture as documents, with the columns of ``docs``.
 
     A document appears once for the words taken once or more, again for those
-    taken twice or more, and so on. Rows that share a ``doc_id`` take the
-    pieces of the first of them; rows without one or without words are left out.
+    taken twice or more, and so on. Each row takes its own pieces, whether or not it
+    has a ``doc_id`` or shares it; rows without words are left out.
     """
-    pieces = mix(docs, weights, block).where("taken > 0").groupBy("doc_id").agg(F.min("pieces").alias("_pieces"))
-    copies = (docs.join(pieces, "doc_id")
+    rows = numbered(docs)
+    pieces = row_pieces(rows, weights, block).where("taken > 0").select("_row", F.col("pieces").alias("_pieces"))
+    copies = (rows.join(pieces, "_row")
               .withColumn("_words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("_pieces", lambda p: p["times"])).cast("int")))))
     chosen = F.transform(F.filter("_pieces", lambda p: p["times"] >= F.col("_copy")),

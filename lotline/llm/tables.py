@@ -8,6 +8,7 @@ from pathlib import Path
 
 import lotline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.session import run_dir
 
@@ -30,3 +31,9 @@ def saved(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataF
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, written once, with a number ``_row`` for each row, which tells
+    rows apart whose ids are missing or shared."""
+    return saved(df.withColumn("_row", F.monotonically_increasing_id()), "rows")

@@ -3,11 +3,13 @@
 Most words of a corpus repeat, so a task encodes each distinct word once with
 the tokenizer's own model and copies the ids. This gives the ids of encoding
 the whole text: the tokenizer never joins characters across the places where
-the texts are cut.
+the texts are cut. Added tokens, such as the mark for the end of a text, are
+cut out first and have one id each.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -45,9 +47,12 @@ class WordEncoder:
         self.pieces = regex.compile(PATTERN).findall
         self.cut = regex.compile(r"(?<=\S)(?= \S)").split
         self.known: dict[str, bytes] = {}
+        added = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items()}
+        self.added = {t: np.array([k], np.uint32).tobytes() for t, k in added.items()}
+        self.marks = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         size = np.zeros(1 + max(tokenizer.get_vocab().values()), np.int64)
         for token, k in tokenizer.get_vocab().items():
-            size[k] = len(token)
+            size[k] = len(token.encode() if token in added else token)
         self.n_bytes = size  # of the text that each id stands for
 
     def ids(self, text: str) -> bytes:
@@ -64,11 +69,19 @@ class WordEncoder:
             self.known[text] = ids
         return ids
 
+    def parts(self, text: str) -> list[bytes]:
+        """Ids of a text's words and added tokens."""
+        pieces = re.split(f"({self.marks})", text) if self.marks else [text]
+        return [ids for k, p in enumerate(pieces) if p
+                for ids in ([self.added[p]] if k % 2 else map(self.ids, self.cut(p)))]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one row, and the n + 1 bounds of the texts in it."""
         # A text may be cut before a space between two other characters. Texts
-        # with runs of white space are cut by a slower expression.
+        # with runs of white space or added tokens are cut by slower expressions.
         odd = pc.match_substring_regex(texts, f"{SPACE} | {SPACE}").to_numpy(zero_copy_only=False)
+        for mark in self.added:
+            odd = odd | pc.match_substring(texts, mark).to_numpy(zero_copy_only=False)
         plain = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
         parts = plain.flatten()
         count = np.zeros(len(texts), np.int64)
@@ -81,7 +94,7 @@ class WordEncoder:
         index[first] = len(encoded) + np.arange(len(first))
         encoded += begins
         if odd.any():
-            extra = [[self.ids(w) for w in self.cut(t)] for t in texts.filter(pa.array(odd)).to_pylist()]
+            extra = [self.parts(t) for t in texts.filter(pa.array(odd)).to_pylist()]
             count[odd] = [len(x) for x in extra]
             where = np.repeat(odd, count)
             merged = np.empty(len(where), np.int32)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotline.llm.tables import numbered, saved
+from lotline.llm.tables import numbered, saved, set_aside
 
 BLOCK = 128  # words
 SHARD_SLOTS = 100_000  # blocks of an output shard
@@ -129,7 +129,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), blo
     taken twice or more, and so on. Each row takes its own pieces, whether or not it
     has a ``doc_id`` or shares it; rows without words are left out.
     """
-    rows = numbered(docs)
+    own, names = set_aside(docs, ("doc_id", "text", "source", "n_chars"))
+    rows = numbered(own)
     pieces = row_pieces(rows, weights, block).where("taken > 0").select("_row", F.col("pieces").alias("_pieces"))
     copies = (rows.join(pieces, "_row")
               .withColumn("_words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)))
@@ -140,4 +141,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), blo
     out = copies.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    return out.select(*names).toDF(*docs.columns)

@@ -37,3 +37,11 @@ def numbered(df: DataFrame) -> DataFrame:
     """``df``, written once, with a number ``_row`` for each row, which tells
     rows apart whose ids are missing or shared."""
     return saved(df.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def set_aside(df: DataFrame, used: tuple[str, ...]) -> tuple[DataFrame, list[str]]:
+    """``df`` with all columns but ``used`` renamed, so that none clashes with a
+    working column, and its column names now. Select these and rename them to
+    ``df.columns`` in the end."""
+    names = [c if c in used else f"_kept{k}" for k, c in enumerate(df.columns)]
+    return df.toDF(*names), names

@@ -38,3 +38,12 @@ def test_documents_without_an_id_or_sharing_one_stay(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == want
     mixed = mixing.mixed_documents(kept, block=4).collect()  # one source: every word once
     assert sorted(((r.doc_id, r.text) for r in mixed), key=str) == want
+
+
+def test_stages_keep_columns_that_share_a_working_name(spark, sf_small):
+    names = ["keep", "threshold", "perplexity", "_row", "_words", "_copy", "_pieces"]
+    docs = jobs.table(spark, sf_small, "documents").withColumns({n: F.lit(f"own {n}") for n in names})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, sf_small)
+    seen = docs.select(names).distinct().collect()
+    assert [r.asDict() for r in seen] == [{n: f"own {n}" for n in names}]

@@ -27,7 +27,7 @@ STEP = 256  # ids between two bit offsets
 BLOCK_IDS = 250_000  # ids after which a block ends
 BUCKETS = 20_000  # ranges of doc_id at most; with more data they grow
 
-ENCODED = "doc_id long, n_ids long, ids binary"
+ENCODED = "doc_id long, n_ids long, ids binary, counts binary"
 PACKED = "bucket int, doc_id long, n_ids long, bits binary, offsets binary"
 BLOCK = "bucket int, block int, n_ids long, doc_ids array<long>, doc_n_ids array<long>, bits binary, offsets binary"
 
@@ -104,7 +104,9 @@ def unpack(bits: bytes, offsets: np.ndarray, counts: np.ndarray, symbol: np.ndar
 
 
 def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """``doc_id, n_ids, ids``: each whole text's ids and ``end_id``, as unsigned 32-bit integers."""
+    """``doc_id, n_ids, ids, counts``: each whole text's ids and ``end_id``, as
+    unsigned 32-bit integers. One row in some megabytes of text has ``counts``:
+    ids and how often they occur in these."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +114,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
             ids, bounds = encoder(shared.value).encode(utf8(b, "text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
-            yield pa.record_batch({"doc_id": b.column("doc_id"), "n_ids": np.diff(bounds), "ids": slices(ids, bounds)})
+            n = np.bincount(ids)
+            counts = np.stack([np.flatnonzero(n), n[n > 0]]).astype("<i8").tobytes()
+            yield pa.record_batch({"doc_id": b.column("doc_id"), "n_ids": np.diff(bounds), "ids": slices(ids, bounds),
+                                   "counts": pa.array([counts] + [None] * (b.num_rows - 1), pa.binary())})
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
 
@@ -130,12 +135,13 @@ def joined(column: pa.Array, dtype: str) -> np.ndarray:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].view(dtype)
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for b in by_volume(batches, "ids", 2 << 20):
-        n = np.bincount(joined(b.column("ids"), "<u4"), minlength=len(total))
-        n[: len(total)] += total
-        total = n
+    for b in batches:
+        for counts in b.column("counts").to_pylist():
+            ids, n = np.frombuffer(counts, "<i8").reshape(2, -1)
+            total = np.pad(total, (0, max(0, int(ids[-1]) + 1 - len(total))))
+            total[ids] += n
     ids = np.flatnonzero(total)
     yield pa.record_batch({"id": ids, "n": total[ids]})
 
@@ -148,7 +154,7 @@ def write(docs: DataFrame, vocabulary: str, end_id: int, path: str, block_ids: i
     """
     spark = docs.sparkSession
     ids = saved(encode_documents(docs, vocabulary, end_id), "token-ids")
-    counts = (ids.select("ids").mapInArrow(count_ids, "id long, n long").groupBy("id")
+    counts = (ids.where("counts is not null").select("counts").mapInArrow(sum_counts, "id long, n long").groupBy("id")
               .agg(F.sum("n").alias("n")).orderBy("id").toArrow())  # a row for each id of the vocabulary at most
     symbols = counts["id"].to_numpy()
     lengths = code_lengths(counts["n"].to_numpy()) if len(symbols) else np.zeros(0, np.int64)
@@ -187,7 +193,7 @@ def write(docs: DataFrame, vocabulary: str, end_id: int, path: str, block_ids: i
         if held:
             yield block_of(held, block)
 
-    (ids.mapInArrow(compress, PACKED).repartition(n_buckets, "bucket")
+    (ids.drop("counts").mapInArrow(compress, PACKED).repartition(n_buckets, "bucket")
      .sortWithinPartitions("bucket", F.col("doc_id").asc_nulls_first(), "n_ids", "bits")
      .mapInArrow(assemble, BLOCK).write.option("compression", "none").parquet(f"{path}/blocks"))
 

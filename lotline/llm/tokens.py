@@ -10,6 +10,7 @@ cut out first and have one id each.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from lotline.llm.text import by_volume, raw_bytes, utf8
 # The pattern by which byte-level BPE vocabularies of this kind split texts.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
 VOLUME = 20 << 20  # bytes of text encoded at a time
 
 
@@ -47,6 +48,7 @@ class WordEncoder:
         self.pieces = regex.compile(PATTERN).findall
         self.cut = regex.compile(r"(?<=\S)(?= \S)").split
         self.known: dict[str, bytes] = {}
+        self.whole: dict[str, bytes] = {}
         added = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items()}
         self.added = {t: np.array([k], np.uint32).tobytes() for t, k in added.items()}
         self.marks = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
@@ -59,12 +61,25 @@ class WordEncoder:
         """Ids of a word with what clings to it."""
         return b"".join([self.known.get(p) or self.piece(p) for p in self.pieces(text)])
 
+    def word(self, text: str) -> bytes:
+        """Ids of a word after a space. Letters alone are one piece; other
+        frequent words are not cut into pieces again."""
+        if text.isascii() and text.isalpha():
+            text = " " + text
+            return self.known.get(text) or self.piece(text)
+        ids = self.whole.get(text)
+        if ids is None:
+            ids = self.ids(" " + text)
+            if len(self.whole) < CACHED_WORDS:
+                self.whole[text] = ids
+        return ids
+
     def piece(self, text: str) -> bytes:
         if text.isascii() and text.isprintable():
             letters = text.replace(" ", self.space)
         else:
             letters = text.encode().decode("latin-1").translate(self.chars)
-        ids = np.array([t.id for t in self.model.tokenize(letters)], np.uint32).tobytes()
+        ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         if len(self.known) < CACHED_WORDS:  # frequent words come early
             self.known[text] = ids
         return ids
@@ -88,7 +103,7 @@ class WordEncoder:
         count[~odd] = pc.list_value_length(plain).to_numpy(zero_copy_only=False)
         words = pc.dictionary_encode(parts)
         index = words.indices.to_numpy().astype(np.int32)
-        encoded = [self.ids(" " + w) for w in words.dictionary.to_pylist()]
+        encoded = list(map(self.word, words.dictionary.to_pylist()))
         first = np.cumsum(count[~odd]) - count[~odd]  # words without a space before them
         begins = [self.ids(w) for w in parts.take(pa.array(first)).to_pylist()]
         index[first] = len(encoded) + np.arange(len(first))

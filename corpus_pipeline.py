@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm import contamination, jobs, mixing, quality, simhash
-from lotline.llm.tables import numbered, saved
+from lotline.llm.tables import numbered, saved, set_aside
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops what a model of trusted text finds unlikely."""
-    return quality.classify(docs, jobs.table(spark, data_dir, "labels")).where("keep").select(*docs.columns)
+    return quality.accepted(docs, jobs.table(spark, data_dir, "labels"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,12 +25,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     texts that share one, each stay. A document without an id is kept only if
     none of its near-copies has one.
     """
-    rows = numbered(docs)
+    own, names = set_aside(docs, ("doc_id", "text"))
+    rows = numbered(own)
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = (rows.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
             .groupBy("component_id").agg(best["_row"].alias("_row")).select("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").select(*names).toDF(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

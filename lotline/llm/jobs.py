@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotline.llm import contamination, mixing, nearest, packed, pages, quality, scoring, simhash, tokens, urls
+from lotline.llm import contamination, mixing, nearest, packed, pages, phrases, quality, repeats, scoring, simhash, tokens, urls
 from lotline.llm.tables import ship_package
 from lotline.session import run_dir
 
@@ -87,3 +88,14 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return nearest.top_k(table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to three words in each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that an earlier one has in the same passage, and a digest of the others."""
+    left = repeats.without_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

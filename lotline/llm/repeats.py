@@ -105,21 +105,20 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
                 first = np.flatnonzero(new)
                 yield pa.record_batch({
                     "batch": pa.array(np.full(len(first), batch[a])), "digest": digest[first].view(np.int64),
-                    "check": check[first].view(np.int32), "least": np.minimum.reduceat(doc, first),
-                    "most": np.maximum.reduceat(doc, first)})
+                    "check": check[first].view(np.int32), "least": (least := np.minimum.reduceat(doc, first)),
+                    "several": least < np.maximum.reduceat(doc, first)})
 
     def remove(texts: pa.Table, known: pa.Table) -> pa.Table:
-        known = known.sort_by("least")
         digest = known["digest"].to_numpy().view(np.uint64)
-        order = np.argsort(digest, kind="stable")
-        digest, check, least = digest[order], known["check"].to_numpy().view(np.uint32)[order], known["least"].to_numpy()[order]
+        order = np.argsort(digest)
+        digest, first = digest[order], known["first"].to_numpy()[order]
         out = []
         for b in by_volume(texts.to_batches(), "text", VOLUME):
             w = windows(utf8(b, "text"), size)
             gone = np.zeros(len(w.start) + 1, np.int32)
             if len(digest):
                 found = np.minimum(np.searchsorted(digest, w.digest), len(digest) - 1)
-                hit = (digest[found] == w.digest) & (check[found] == w.check) & (least[found] < b.column("id").to_numpy()[w.text])
+                hit = (digest[found] == w.digest) & (first[found] < b.column("id").to_numpy()[w.text])
                 gone += np.bincount(w.at[hit], minlength=len(gone)) - np.bincount(w.at[hit] + size, minlength=len(gone))
             keep = np.cumsum(gone[:-1]) == 0
             n, left = np.diff(w.bounds), np.diff(np.concatenate([[0], np.cumsum(keep)])[w.bounds])
@@ -132,8 +131,8 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     dealt = (docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
                          F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_batches)).alias("batch"))
              .repartition("batch"))
-    sent = dealt.sortWithinPartitions("batch").mapInArrow(candidates, "batch long, digest long, check int, least long, most long")
+    sent = dealt.sortWithinPartitions("batch").mapInArrow(candidates, "batch long, digest long, check int, least long, several boolean")
     same = Window.partitionBy("digest", "check")
-    known = (sent.withColumn("least", F.min("least").over(same)).where("least < most")
-             .select("batch", "digest", "check", "least"))
+    known = (sent.withColumn("first", F.min("least").over(same)).where("several or first < least")
+             .select("batch", "digest", "first"))
     return dealt.groupBy("batch").cogroup(known.groupBy("batch")).applyInArrow(remove, KEPT)

@@ -24,7 +24,7 @@ from lotline.llm.hashing import mix
 ROWS, PIECE_BITS, MOST_BITS = 2, 20, 29
 HELD = 6_000_000  # keys that a task sketches at a time
 MOST = 255  # totals stop here
-PIECES = "piece int, cells binary, counts binary"
+PIECES = "piece int, hits int, gaps binary, counts binary"
 
 
 def bits_for(keys: int) -> int:
@@ -37,7 +37,8 @@ def cells(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
 
 
 def pieces(keys: np.ndarray, weights: np.ndarray | None, bits: int) -> Iterator[pa.RecordBatch]:
-    """The sketch of these keys: for each piece, which cells are hit, and their totals."""
+    """The sketch of these keys: for each piece, the gaps between the cells that are
+    hit (their low bytes, then the rest), and the cells' totals."""
     for row in range(ROWS):
         cell = cells(keys, row, bits)
         if weights is None:
@@ -54,11 +55,12 @@ def pieces(keys: np.ndarray, weights: np.ndarray | None, bits: int) -> Iterator[
         cuts = np.searchsorted(cell, np.arange((1 << bits - PIECE_BITS) + 1, dtype=np.uint64) << np.uint64(PIECE_BITS))
         for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
             if a < b:
-                hit = np.zeros(1 << PIECE_BITS, bool)
-                hit[cell[a:b] & np.uint32((1 << PIECE_BITS) - 1)] = True
+                gap = np.diff(cell[a:b] & np.uint32((1 << PIECE_BITS) - 1), prepend=np.uint32(0))
+                packed = gap.astype(np.uint8).tobytes() + (gap >> np.uint32(8)).astype("<u2").tobytes()
                 yield pa.record_batch({
                     "piece": pa.array([row << bits - PIECE_BITS | k], pa.int32()),
-                    "cells": pa.array([pa.compress(np.packbits(hit), "zstd", asbytes=True)], pa.binary()),
+                    "hits": pa.array([b - a], pa.int32()),
+                    "gaps": pa.array([pa.compress(packed, "zstd", asbytes=True)], pa.binary()),
                     "counts": pa.array([pa.compress(n[a:b], "zstd", asbytes=True)], pa.binary())})
 
 
@@ -85,13 +87,15 @@ def frequent(parts: DataFrame, bits: int, least: int) -> np.ndarray:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, total = None, np.zeros(size, np.uint16)
         for b in batches:
-            for piece, hit, counts in zip(*(c.to_pylist() for c in b.columns)):
+            for piece, hits, gaps, counts in zip(*(c.to_pylist() for c in b.columns)):
                 if last not in (None, piece):
                     yield marks(last, total)
                     total[:] = 0
                 last = piece
-                at = np.flatnonzero(np.unpackbits(np.frombuffer(pa.decompress(hit, size // 8, "zstd", asbytes=True), np.uint8)))
-                n = np.frombuffer(pa.decompress(counts, len(at), "zstd", asbytes=True), np.uint8)
+                gaps = pa.decompress(gaps, 3 * hits, "zstd", asbytes=True)
+                gap = np.frombuffer(gaps, np.uint8, hits) + (np.frombuffer(gaps, "<u2", hits, hits).astype(np.int64) << 8)
+                n = np.frombuffer(pa.decompress(counts, hits, "zstd", asbytes=True), np.uint8)
+                at = np.cumsum(gap)
                 total[at] = np.minimum(total[at] + n, MOST)
         if last is not None:
             yield marks(last, total)

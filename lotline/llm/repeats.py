@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,10 @@ def windows(texts: pa.Array, size: int) -> Windows:
     return Windows(data, start, end, bounds, at, text[at], mix(digest[at]), (check[at] >> np.uint64(32)).astype(np.uint32))
 
 
+def ids(b: pa.RecordBatch) -> np.ndarray:
+    return pc.fill_null(b.column("doc_id"), NO_ID).to_numpy()
+
+
 def kept_texts(w: Windows, keep: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by one space."""
     text = np.repeat(np.arange(len(w.bounds) - 1), np.diff(w.bounds))[keep]
@@ -100,7 +105,7 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
                 if not len(may):
                     continue
                 may = may[np.argsort(w.digest[may])]
-                digest, check, doc = w.digest[may], w.check[may], part.column("id").to_numpy()[w.text[may]]
+                digest, check, doc = w.digest[may], w.check[may], ids(part)[w.text[may]]
                 new = (np.diff(digest, prepend=~digest[0]) != 0) | (np.diff(check, prepend=check[0]) != 0)
                 first = np.flatnonzero(new)
                 yield pa.record_batch({
@@ -118,7 +123,7 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             gone = np.zeros(len(w.start) + 1, np.int32)
             if len(digest):
                 found = np.minimum(np.searchsorted(digest, w.digest), len(digest) - 1)
-                hit = (digest[found] == w.digest) & (first[found] < b.column("id").to_numpy()[w.text])
+                hit = (digest[found] == w.digest) & (first[found] < ids(b)[w.text])
                 gone += np.bincount(w.at[hit], minlength=len(gone)) - np.bincount(w.at[hit] + size, minlength=len(gone))
             keep = np.cumsum(gone[:-1]) == 0
             n, left = np.diff(w.bounds), np.diff(np.concatenate([[0], np.cumsum(keep)])[w.bounds])
@@ -128,8 +133,7 @@ def without_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
         return pa.Table.from_batches(out, None if out else none)
 
     n_batches = max(n_bytes // VOLUME, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = (docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"),
-                         F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_batches)).alias("batch"))
+    dealt = (docs.select("doc_id", "text", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_batches)).alias("batch"))
              .repartition("batch"))
     sent = dealt.sortWithinPartitions("batch").mapInArrow(candidates, "batch long, digest long, check int, least long, several boolean")
     same = Window.partitionBy("digest", "check")

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lotline.llm.hashing import mix
+from lotline.llm.tables import shuffles_removed
 
 ROWS, PIECE_BITS, MOST_BITS = 2, 20, 29
 HELD = 6_000_000  # keys that a task sketches at a time
@@ -105,8 +106,9 @@ def frequent(parts: DataFrame, bits: int, least: int) -> np.ndarray:
                                 "marks": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
     out = np.zeros((ROWS << bits - PIECE_BITS, size // 8), np.uint8)
-    done = (parts.repartition("piece").sortWithinPartitions("piece")
-            .mapInArrow(add, "piece int, marks binary").toArrow())  # ROWS << MOST_BITS bits at most
+    with shuffles_removed(parts.sparkSession):
+        done = (parts.repartition("piece").sortWithinPartitions("piece")
+                .mapInArrow(add, "piece int, marks binary").toArrow())  # ROWS << MOST_BITS bits at most
     for piece, packed in zip(done["piece"].to_pylist(), done["marks"]):
         out[piece] = np.frombuffer(packed.as_buffer(), np.uint8)
     return out.reshape(ROWS, -1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import lotline
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotline.session import run_dir
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 shipped: set[str] = set()
 
 
@@ -33,6 +36,20 @@ def saved(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataF
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that are planned and run inside leave no shuffle files behind.
+
+    For intermediate results that the driver takes in full and no later step reads.
+    """
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df``, written once, with a number ``_row`` for each row, which tells
     rows apart whose ids are missing or shared."""

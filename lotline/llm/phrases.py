@@ -29,7 +29,7 @@ from lotline.llm.text import by_volume, raw_bytes, utf8
 
 LONGEST = 3  # words of a phrase; neighbouring chunks share one word less
 CHUNK = 32  # words of a chunk, on average
-VOLUME = 8 << 20  # bytes of text taken at a time
+VOLUME = 3 << 20  # bytes of text taken at a time
 WORD_BYTES = 6  # of an average word with its space, for the size of the sketch
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])  # bytes that no phrase crosses
 SPACES = np.isin(np.arange(256), [9, 32])

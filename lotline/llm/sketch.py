@@ -23,7 +23,7 @@ from lotline.llm.hashing import mix
 from lotline.llm.tables import shuffles_removed
 
 ROWS, PIECE_BITS, MOST_BITS = 2, 20, 29
-HELD = 6_000_000  # keys that a task sketches at a time
+HELD = 4_000_000  # keys that a task sketches at a time
 MOST = 255  # totals stop here
 PIECES = "piece int, hits int, gaps binary, counts binary"
 
@@ -71,7 +71,7 @@ def sketched(found: Iterator[tuple[np.ndarray, np.ndarray | None]], bits: int) -
     for key, weight in found:
         for at in range(0, len(key), HELD):
             keys.append(key[at:at + HELD])
-            weights.append(None if weight is None else weight[at:at + HELD])
+            weights.append(None if weight is None else np.minimum(weight[at:at + HELD], MOST).astype(np.uint8))
             n += len(keys[-1])
             if n >= HELD:
                 yield from pieces(np.concatenate(keys), None if weight is None else np.concatenate(weights), bits)

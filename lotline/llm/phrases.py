@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.hashing import MIX, hash_stretches, mix, word_places
 from lotline.llm.sketch import PIECES, bits_for, frequent, may_be_frequent, sketched
-from lotline.llm.tables import saved
+from lotline.llm.tables import saved, shuffles_removed
 from lotline.llm.text import by_volume, raw_bytes, utf8
 
 LONGEST = 3  # words of a phrase; neighbouring chunks share one word less
@@ -178,10 +178,13 @@ def collocations(docs: DataFrame, least: int = 10, most: int = 2000, cover: int
     missing texts as empty, and repeated rows count each.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    chunked = saved(parse(texts), "chunks")
+    with shuffles_removed(docs.sparkSession):
+        chunked = saved(parse(texts), "chunks")
     totals = chunked.groupBy("lang").agg(F.sum(F.col("n") * F.col("words")).alias("n"))
     n_words = chunked.agg(F.sum("words")).first()[0] or 0
-    counts = saved(phrase_counts(chunked, n_words, least), "phrases")
+    found = phrase_counts(chunked, n_words, least)
+    with shuffles_removed(docs.sparkSession):
+        counts = saved(found, "phrases")
     long = counts.where("words > 1").withColumnRenamed("f", "a")
     word = F.split("phrase", " ")
     part = lambda k, n: F.array_join(F.slice(word, k, n), " ")

@@ -40,7 +40,7 @@ def saved(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataF
 def shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Queries that are planned and run inside leave no shuffle files behind.
 
-    For intermediate results that the driver takes in full and no later step reads.
+    For results that are stored or taken in full, so that no later step reads the shuffles.
     """
     before = spark.conf.get(REMOVE_SHUFFLES, "false")
     spark.conf.set(REMOVE_SHUFFLES, "true")

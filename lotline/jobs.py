@@ -23,7 +23,7 @@ from lotline.plans.archive import Archive
 from lotline.plans.staging import STAGED_COLUMNS
 from lotline.plans.warehouse import Warehouse, fact_rows, with_load_date
 from lotline.session import run_dir, shared_dir
-from lotline.sources import fetch, files, flatten, landing, responses
+from lotline.sources import complete, fetch, files, flatten, landing, responses
 from lotline.streaming import ingest, quarantine
 
 REFRESH_TICK = dt.datetime(2024, 3, 25, 3, 0, 0)
@@ -607,6 +607,13 @@ def catalog_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.drop("page_limit")
 
 
+def fetch_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request for snapshots and catalog pages, with the tries it took until a usable answer landed."""
+    a = Archive(spark, data_dir)
+    return complete.archived_fetch(spark, run_dir(spark, "fetch_until_complete"), a.weather_responses, a.availability_responses,
+                                   a.carpark_info_responses, a.feed_catalog.select("feed", "endpoint"))
+
+
 def create_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate the model's tables empty and list their columns with the feed that fills them."""
     columns = Warehouse(spark, run_dir(spark, "create_schema")).recreate()

@@ -9,6 +9,7 @@ the (small) report is ever collected.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -39,6 +40,15 @@ def no_missing_times(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def answers_with_items(selected: DataFrame, tick: dt.datetime) -> DataFrame:
+    """One report row per feed among the selected answers of ``tick``: how many
+    have items, of which there must be one at least."""
+    return selected.groupBy("feed").agg(F.count_if(F.col("outcome") == "ok").alias("actual")).select(
+        F.lit("answers_with_items").alias("check"), F.concat("feed", F.lit("_events")).alias("table_name"),
+        F.lit(tick).cast("timestamp_ntz").alias("batch_ts"), F.lit(1).cast("long").alias("expected"), "actual",
+        (F.col("actual") >= 1).alias("passed"))
+
+
 def per_tick_counts(frame: DataFrame, table_name: str, column: str = "batch_ts") -> DataFrame:
     """(table_name, batch_ts, n): rows of ``frame`` per value of ``column``."""
     return frame.groupBy(F.col(column).alias("batch_ts")).agg(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
@@ -27,6 +27,7 @@ PARTITIONED = {
     "temperature_events": "load_date",
     "rainfall_events": "load_date",
     "time": "load_date",
+    "times_by_load": "load_date",
     "daily_carpark_partials": "load_date",
     "latest_by_day": "load_date",
 }
@@ -38,6 +39,7 @@ SCHEMAS = {
     "temperature_events": schemas.TEMPERATURE_FACT + _TRACE,
     "rainfall_events": schemas.RAINFALL_FACT + _TRACE,
     "time": schemas.TIME_DIMENSION + ", load_date DATE",
+    "times_by_load": "date_time TIMESTAMP_NTZ, load_date DATE",
     "daily_carpark_partials": "month INT, day INT, carpark_id STRING, max_v INT, min_v INT,"
                               " sum_v BIGINT, count_v BIGINT, load_date DATE",
     "daily_carpark_stats": schemas.DAILY_STATS,
@@ -74,18 +76,20 @@ class Warehouse:
         """A table with its declared schema; an empty folder reads as no rows."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace an unpartitioned table (a dimension or the summary)."""
-        df.write.mode("overwrite").parquet(self.path(table))
+    def overwrite(self, table: str, df: DataFrame) -> int:
+        """Replace an unpartitioned table (a dimension or the summary); returns the rows written."""
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(table))
+        return seen.get["rows"]
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to an unpartitioned table."""
         df.write.mode("append").parquet(self.path(table))
 
     def write_days(self, table: str, df: DataFrame, sort_by: tuple[str, ...] = (),
-                   days: Iterable[dt.date] = ()) -> None:
+                   days: Iterable[dt.date] = ()) -> int:
         """Overwrite the load_date partitions present in ``df``, and empty those
-        of ``days`` for which it has no rows.
+        of ``days`` for which it has no rows. Returns the number of rows, counted as they are written.
 
         The rebalance hint lets adaptive execution split a large day into
         several write tasks and merge small ones, so file sizes follow the
@@ -95,14 +99,16 @@ class Warehouse:
         out = df.hint("rebalance", part)
         if sort_by:
             out = out.sortWithinPartitions(part, *sort_by)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self.path(table)))
+        seen = Observation()
+        (out.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(table)))
         if days := set(days):
             stored = self.read(table).where(F.col(part).isin(*days)).select(part)
             kept = df.where(F.col(part).isin(*days)).select(part)
             for row in stored.distinct().join(kept.distinct(), part, "left_anti").collect():
                 empty = self.spark.createDataFrame([], SCHEMAS[table]).drop(part)
                 empty.write.mode("overwrite").parquet(f"{self.path(table)}/{part}={row[0]}")
+        return seen.get["rows"]
 
     def create_schema(self, database: str | None = None) -> list[str]:
         """Create every declared table that does not exist yet (an empty

@@ -3,8 +3,8 @@
 A snapshot is one (feed, page, batch_ts): the page is the region of a feed, or
 the offset of a catalog page. The archive may hold several attempts of it:
 failed ones, truncated ones and repeated good ones. Each attempt is parsed
-with ``from_json``, which skips what does not fit the schema. Whether a body is
-one complete JSON document is asked of a strict parser.
+with ``from_json``, which gives nothing for broken JSON but stops at the end of the
+first document. That nothing follows it is tested by counting documents.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ WEATHER = PayloadKind(schemas.WEATHER_PAYLOAD, "items")
 AVAILABILITY = PayloadKind(schemas.AVAILABILITY_PAYLOAD, "items")
 CATALOG = PayloadKind(schemas.CATALOG_PAYLOAD, "result.records")
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": schemas.CORRUPT}
 
 
 def label(attempts: DataFrame, kind: PayloadKind) -> DataFrame:
@@ -52,22 +52,21 @@ def label(attempts: DataFrame, kind: PayloadKind) -> DataFrame:
     when that array has no elements; ok otherwise.
     """
     payload = F.from_json(F.col("body"), kind.schema, _PARSE_OPTIONS)
-    # In brackets, text after the document leaves no valid array or a second element.
-    inside = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    labelled = attempts.withColumn("payload", payload).withColumn("_inside", inside)
-    one_document = F.col("_inside").isNotNull() & F.try_variant_get("_inside", "$[1]", "string").isNull()
+    # With a mark behind it, a body is one whole document if the list has just two elements.
+    alone = F.json_array_length(F.concat(F.lit("["), "body", F.lit(',"end"]'))) == 2
+    labelled = attempts.withColumn("payload", payload).withColumn("_alone", F.coalesce(alone, F.lit(False)))
     p = F.col("payload")
     arr = kind.array(p)
     outcome = (
         F.when(F.col("status") != 200, F.lit(HTTP_ERROR))
         .when(
-            F.col("body").isNull() | p.isNull() | ~one_document | arr.isNull(),
+            F.col("body").isNull() | p.isNull() | ~F.col("_alone") | arr.isNull(),
             F.lit(MALFORMED),
         )
         .when(F.size(arr) == 0, F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
-    return labelled.withColumn("outcome", outcome).drop("_inside")
+    return labelled.withColumn("outcome", outcome).drop("_alone")
 
 
 def passed(outcome: Column, feed: Column) -> Column:
@@ -131,6 +130,16 @@ def snapshot_selection(weather: DataFrame, availability: DataFrame, catalog: Dat
     )
 
 
+def called_pages(page: str, payload: str) -> Column:
+    """(page, limit) of every page of the catalog that a parsed answer belongs to: it tells its
+    offset, the page size and the number of records. Empty if one of them is missing."""
+    result = F.col(payload)["result"]
+    offset, limit, total = [strict_int(result[c]).cast("long") for c in ("offset", "limit", "total")]
+    starts = F.when((limit >= 1) & (total >= 1) & offset.isNotNull(), F.sequence(F.lit(0).cast("long"), total - 1, limit))
+    return F.transform(F.coalesce(starts, F.array().cast("array<bigint>")),
+                       lambda d: F.struct((F.col(page).cast("long") - offset + d).alias("page"), limit.alias("limit")))
+
+
 def catalog_pages(catalog: DataFrame) -> DataFrame:
     """``batch_ts, page_offset, attempts, landed, records, page_limit`` of every catalog
     page that was asked for or that a selected response of the same fetch calls for.
@@ -139,15 +148,13 @@ def catalog_pages(catalog: DataFrame) -> DataFrame:
     and so where all pages of its catalog start. ``records`` counts those of
     the page's selected response; ``page_limit`` is the page size to ask for.
     """
-    result = F.col("payload.result")
-    offset, limit, total = [strict_int(result[c]).cast("long") for c in ("offset", "limit", "total")]
     page, none = F.col("page").cast("long"), F.lit(None).cast("long")
 
     def row(at, records, size):
         return F.struct(at.alias("page_offset"), records.alias("records"), size.alias("page_limit"))
 
-    starts = F.when((limit >= 1) & (total >= 1) & offset.isNotNull(), F.sequence(F.lit(0).cast("long"), total - 1, limit))
-    called = F.transform(F.coalesce(starts, F.array().cast("array<bigint>")), lambda d: row(page - offset + d, none, limit))
+    called = F.transform(called_pages("page", "payload"), lambda p: row(p["page"], none, p["limit"]))
+    result = F.col("payload.result")
     own = F.array(row(page, F.size(result["records"]).cast("long"), none))
     told = selected_catalog(catalog).select("batch_ts", F.inline(F.concat(own, called))).withColumn("attempts", F.lit(0))
     asked = catalog.select("batch_ts", F.col("page_offset").cast("long").alias("page_offset"),

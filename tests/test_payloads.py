@@ -110,3 +110,13 @@ def test_only_one_whole_json_document_counts(spark):
     assert labelled.where("outcome = 'malformed'").count() == 6
     readings = flatten.readings(responses.selected_weather(df)).collect()
     assert sorted((r.region, r.station_id, r.value) for r in readings) == [(1, "S1", 2.0), (5, "S1", 2.0)]
+
+
+def test_a_body_is_one_complete_document(spark):
+    # Deliberately corrupted texts, made up for the test.
+    good = '{"items": [{"timestamp": "2024-03-25T03:00:00+08:00", "readings": []}]}'
+    bodies = {good: "ok", f" {good}\n": "ok", good[:-1] + ', "a": 1, "a": 2}': "ok", good + "]": "malformed",
+              good + "]<html>": "malformed", good + ",null": "malformed", good + good: "malformed", good[:-1]: "malformed",
+              good.replace('"', "'"): "malformed", good + '],["x"': "malformed", "": "malformed", '{"items": []}': "empty"}
+    rows = spark.createDataFrame([(b, 200) for b in bodies], "body string, status int")
+    assert {r.body: r.outcome for r in responses.label(rows, responses.WEATHER).collect()} == bodies

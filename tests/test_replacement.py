@@ -101,3 +101,46 @@ def test_hand_entered_readings_are_checked_then_added(spark, tmp_path):
     assert [tuple(r) for r in jobs.insert_rows(spark, archive, [row, row]).collect()] == [row, row]
     with pytest.raises(ValueError):
         jobs.insert_rows(spark, archive, [row, (None, "S21", 1.0)])
+
+
+def test_a_time_on_another_date_than_its_tick_stays(spark, tmp_path):
+    noon = landed("20240324T120000", "2024-03-24 12:01", "5", 1)
+    late = lines_rows("zone00/carpark_20240325T000000.csv", "2024-03-25 00:01", [HEADER, "2024-03-24 23:59:30,AB1,C,6,100"], 10)
+    archive = write_archive(spark, str(tmp_path / "a"), {"availability_lines": noon + late})
+    for order in (("20240324T120000", "20240325T000000"), ("20240325T000000", "20240324T120000")):
+        wh = Warehouse(spark, str(tmp_path / order[0]))
+        for tick in order:
+            loads.run_tick(spark, archive, wh.root, tick)
+        assert sorted(r.date_time for r in wh.read("time").collect()) == [t("2024-03-24 12:00"), t("2024-03-24 23:59:30")]
+
+
+def test_rows_lost_on_the_way_to_a_fact_table_fail_the_load(spark, tmp_path, monkeypatch):
+    rows = landed("20240301T000000", "2024-03-01 00:01", "5", 1) + landed("20240301T001000", "2024-03-01 00:11", "6", 10)
+    archive, wh = write_archive(spark, str(tmp_path / "a"), {"availability_lines": rows}), Warehouse(spark, str(tmp_path / "wh"))
+    write = Warehouse.write_days
+
+    def lossy(self, table, df, *args, **kwargs):
+        return write(self, table, df.limit(1) if table == "carpark_availability" else df, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write_days", lossy)
+    with pytest.raises(quality.CheckFailed):
+        loads.history_backfill(spark, archive, wh.root)
+    failed = wh.read("load_checks").where("not passed").collect()
+    assert [(r.check, r.table_name, r.expected, r.actual) for r in failed] == [("rows_written", "carpark_availability", 2, 1)]
+
+
+def test_an_empty_summary_fails_the_load(spark, tmp_path, monkeypatch):
+    archive = write_archive(spark, str(tmp_path / "a"), {"availability_lines": landed("20240301T000000", "2024-03-01 00:01", "5", 1)})
+    monkeypatch.setattr(loads, "daily_stats_from_partials", lambda partials: spark.createDataFrame([], loads.schemas.DAILY_STATS))
+    with pytest.raises(quality.CheckFailed, match="daily_carpark_stats"):
+        loads.run_tick(spark, archive, str(tmp_path / "wh"), "20240301T000000")
+    loads.run_tick(spark, archive, str(tmp_path / "none"), "20240301T001000")  # a tick without data
+
+
+def test_weather_answers_without_items_stop_the_tick(spark, tmp_path):
+    tick = t("2024-03-01 00:00")
+    rows = [(k, feed, tick, 0, tick, 200, '{"items": []}') for k, feed in enumerate(("temperature", "rainfall"))]
+    archive, wh = write_archive(spark, str(tmp_path / "a"), {"weather_responses": rows}), Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(quality.CheckFailed, match="rainfall_events, temperature_events"):
+        loads.run_tick(spark, archive, wh.root, "20240301T000000")
+    assert not wh.exists("temperature_events")

@@ -24,7 +24,7 @@ from lotline.plans.staging import STAGED_COLUMNS
 from lotline.plans.warehouse import Warehouse, fact_rows, with_load_date
 from lotline.session import run_dir, shared_dir
 from lotline.sources import complete, fetch, files, flatten, landing, responses
-from lotline.streaming import ingest, quarantine
+from lotline.streaming import completion, ingest, quarantine
 
 REFRESH_TICK = dt.datetime(2024, 3, 25, 3, 0, 0)
 FACT_TABLES = ("carpark_availability", "temperature_events", "rainfall_events")
@@ -598,6 +598,16 @@ def latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, f"{root}/warehouse").read("latest_availability")
 
 
+def tick_completion_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all arrivals and tell of every tick when its feeds were complete, or that it was given up."""
+    root = run_dir(spark, "tick_completion_watch")
+    sources = ingest.archive_sources(data_dir, _INGEST_TABLES)
+    completion.start_watch(spark, sources, root).awaitTermination()
+    completion.end_input(spark, root)
+    completion.start_watch(spark, sources, root).awaitTermination()
+    return completion.reported(spark, root)
+
+
 def catalog_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog pages of every fetch, landed or not; requests for the missing ones are saved."""
     a = Archive(spark, data_dir)

@@ -206,6 +206,12 @@ def load(lines: DataFrame, bind: str = "position", copies: str = "latest") -> La
     return LandedLoad(rows=rows, rejected=rejected, accepted=accepted_ticks)
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, landed_at, bad`` of every line; a copy with a bad line is rejected.
+    Needs no grouping, so that it also works on a stream."""
+    return _parse(_text(lines), None).select(*COPY_KEY, F.col("_reason").isNotNull().alias("bad"))
+
+
 def rejected_copies(lines: DataFrame) -> DataFrame:
     """One row per copy of a file that the loader rejects, with its first bad line.
 

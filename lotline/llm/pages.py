@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,11 +30,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ASIDE = frozenset("nav footer aside form menu button select dialog head".split())
 ROLES = re.compile(r"""\brole\s*=\s*["']?(navigation|banner|contentinfo|complementary|search|dialog|alert|form)\b""", re.I)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-ASIDE_NAME = re.compile(r"""(?:^|\s)(?!\S*\b(?:has|with|no)[_-])(?:\S+[_-])?
-    (?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert|
+ASIDE_NAME = re.compile(r"""(?:^|\s)(?!\S*\b(?:has|with|no)[_-])(?:
+    (?:\S+[_-])?(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|alert|
     popup|modal|overlay|newsletter|subscribe|signup|login|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|
-    pagination|pager|header|masthead|topbar|footer|copyright|comments?|respond|replies|disqus|related|recommended|share|
-    sharing|social|toolbar|search)(?:[_-]\S+)?(?=\s|$)""", re.I | re.X)
+    pagination|pager|masthead|topbar|footer|copyright|comments?|respond|replies|disqus|recommended|
+    sharing|social|toolbar|search)(?:[_-]\S+)?
+    |(?:(?:post|article|entry|page|social)[_-])?(?:related|share)
+    (?:[_-](?:posts?|articles?|stories|links?|content|items?|news|reading|list|box|bar|buttons?|icons?|tools?))?)(?=\s|$)""", re.I | re.X)
+HEADER_NAME = re.compile(r"(?:^|\s)(?:\S+[_-])?header(?:[_-]\S+)?(?=\s|$)", re.I)
+ARTICLES = frozenset("article main".split())
+# A form with one of these wraps the page and is no form to fill in.
+LANDMARK = re.compile(r"<(?:article|main|h1|nav|header|footer|aside)\b", re.I)
+FORM = re.compile(r"<form\b", re.I)
+FORM_END = re.compile(r"</form\b", re.I)
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = {
     "en": "the and of to in is that for with on are was be this it or from by an at a not as he they his her have has had but",
@@ -44,6 +53,7 @@ STOP_WORDS = {
 STOP_SETS = [frozenset(v.split()) for v in STOP_WORDS.values()]
 
 SHORT = 70  # characters
+SENTENCE_ENDS = ".!?…。！？"
 FEW_STOP_WORDS, MANY_STOP_WORDS, MANY_LINKS = 0.2, 0.3, 0.3
 PROSE = 0.25  # share of a page's long text with many stop words that tells its language
 LANGUAGE = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", re.I)
@@ -51,27 +61,70 @@ LISTINGS = frozenset("pre td th".split())  # hold code and data, which have few
 
 
 def set_aside(name: str, attributes: str, within: bool | None) -> bool:
-    """Whether an element holds no main text; an article's own header does."""
+    """Whether an element holds no main text; an article's own header does, whatever element it is."""
     if name in ASIDE or name == "header" and within is None:
         return True
     if not attributes or name in ("html", "body", "main", "header"):
         return False
-    return bool(ROLES.search(attributes)) or any(ASIDE_NAME.search("".join(m)) for m in NAMES.findall(attributes))
-
-
-def blocks(page: str) -> Iterator[tuple[str, int, bool | None, bool]]:
+    names = ["".join(m) for m in NAMES.findall(attributes)]
+    return (bool(ROLES.search(attributes)) or any(map(ASIDE_NAME.search, names))
+            or within is None and any(map(HEADER_NAME.search, names)))
+
+
+class Elements:
+    """The elements that are open at one place of a page, each with its mark.
+
+    They are counted by name, in all and since the innermost article began, so
+    that neither deep nesting nor stray end tags make a page slow."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, bool | None]] = [("", None)]
+        self.names, self.inner = Counter(), [Counter()]
+
+    def open(self, name: str, marked: bool | None) -> None:
+        if name in ARTICLES:
+            self.inner.append(Counter())
+        self.stack.append((name, marked))
+        self.names[name] += 1
+        self.inner[-1][name] += 1
+
+    def close(self, name: str) -> None:
+        """End an element and all within it; a stray end tag closes nothing outside the article."""
+        while self.inner[-1][name]:
+            last = self.stack.pop()[0]
+            self.names[last] -= 1
+            self.inner[-1][last] -= 1
+            if last in ARTICLES:
+                self.inner.pop()
+            if last == name:
+                return
+
+
+def wrapping_forms(page: str) -> set[int]:
+    """Where forms start that hold the page's own parts."""
+    marks, ends = ([m.start() for m in p.finditer(page)] for p in (LANDMARK, FORM_END))
+    out = set()
+    for m in FORM.finditer(page):
+        mark, end = bisect(marks, m.start()), bisect(ends, m.start())
+        if mark < len(marks) and (end == len(ends) or marks[mark] < ends[end]):
+            out.add(m.start())
+    return out
+
+
+def blocks(page: str, forms: bool = False) -> Iterator[tuple[str, int, bool | None, bool]]:
     """(text, characters in links, marked, listing) of every block in page order.
 
     ``marked`` is True within an article or main element and None elsewhere;
     ``listing`` tells code and table cells. A top heading's link counts as
     text, because it leads to the page itself.
     What stands beside the text leaves one empty block that is marked False.
+    With ``forms``, forms are read like any other element.
     """
-    opened: list[tuple[str, bool | None]] = [("", None)]
+    opened, wrapping = Elements(), wrapping_forms(page)
     parts: list[str] = []
     links, at, in_link, dropped = 0, 0, False, False
     for m in [*TOKEN.finditer(page), None]:
-        text, marked = page[at:m.start() if m else len(page)], opened[-1][1]
+        text, marked = page[at:m.start() if m else len(page)], opened.stack[-1][1]
         if marked is False:
             dropped = True
         elif text:
@@ -80,8 +133,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool | None, bool]]:
         name = (m[3] or "").lower() if m else "html"
         if name in BLOCKS:
             if joined := " ".join(html.unescape("".join(parts)).split()):
-                within = {element for element, _ in opened}
-                yield joined, 0 if "h1" in within else links, marked, not LISTINGS.isdisjoint(within)
+                yield joined, 0 if opened.names["h1"] else links, marked, any(opened.names[n] for n in LISTINGS)
             elif dropped:
                 yield "", 0, False, False
             parts, links, dropped = [], 0, False
@@ -95,20 +147,16 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool | None, bool]]:
         if name == "a":
             in_link = not m[2]
         if name == "body":
-            del opened[1:]  # closes a head left open
+            opened = Elements()  # closes a head left open
         if not m[2]:
-            if name in BLOCKS and opened[-1][0] == "p":  # a paragraph ends where the next block starts
-                opened.pop()
-            within = opened[-1][1]
-            aside = within is False or set_aside(name, m[4], within)
-            opened.append((name, False if aside else True if name in ("article", "main") else within))
-            continue
-        for k in range(len(opened) - 1, 0, -1):
-            if opened[k][0] == name:
-                del opened[k:]
-            elif opened[k][0] not in ("article", "main"):
-                continue
-            break  # a stray end tag closes nothing outside the article
+            if name in BLOCKS and opened.stack[-1][0] == "p":  # a paragraph ends where the next block starts
+                opened.close("p")
+            within = opened.stack[-1][1]
+            plain = name == "form" and (forms or m.start() in wrapping)
+            aside = within is False or not plain and set_aside(name, m[4], within)
+            opened.open(name, False if aside else True if name in ARTICLES else within)
+        else:
+            opened.close(name)
 
 
 def stop_word_density(text: str) -> float:
@@ -129,8 +177,10 @@ def first_label(text: str, links: int, marked: bool | None, listing: bool, densi
     """Main text, boilerplate, or None if the block's own text doesn't tell.
 
     ``density`` is None where stop words tell nothing."""
-    if marked is False or links > MANY_LINKS * len(text):
+    if marked is False:
         return False
+    if links > MANY_LINKS * len(text):  # a sentence around a link may be part of an article
+        return None if marked and links < len(text.rstrip(SENTENCE_ENDS)) and text[-1] in SENTENCE_ENDS else False
     if len(text) < SHORT:
         return None
     if marked or density is None or density >= MANY_STOP_WORDS:
@@ -145,9 +195,18 @@ def main_text(page: str) -> str:
     links. An undecided block takes the label of the nearest decided one, of
     those in such elements if it is in one and of the others if not; it is kept
     if two are as near and differ. If there is none, it is kept unless it stands
-    outside the article or main element that holds the main text.
+    outside the article or main element that holds the main text. Forms that don't
+    wrap the page are left out, unless all of its long text stands in them.
     """
-    found = list(blocks(page))
+    text = kept_text(page, list(blocks(page)))
+    if not text and FORM.search(page):
+        found = list(blocks(page, forms=True))
+        if any(len(block) >= SHORT and links <= MANY_LINKS * len(block) for block, links, *_ in found):
+            return kept_text(page, found)
+    return text
+
+
+def kept_text(page: str, found: list[tuple]) -> str:
     density = [stop_word_density(text) if marked is not False and len(text) >= SHORT and links <= MANY_LINKS * len(text) else None
                for text, links, marked, _ in found]
     if not has_stop_words(page, found, density):

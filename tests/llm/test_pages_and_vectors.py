@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import pytest
 
@@ -49,6 +50,27 @@ def test_code_between_prose_is_kept():
     assert pages.main_text(f"<p>{LONG}</p><pre>{code}</pre><p>{LONG}</p>") == f"{LONG}\n{code}\n{LONG}"
 
 
+@pytest.mark.parametrize("page, text", [
+    (f'<body><form id="aspnet"><nav>Menu</nav><article><h1>Title</h1><p>{LONG}</p><form><p>mail</p></form></article></form>', f"Title\n{LONG}"),
+    (f"<body><form><div><h2>Title</h2><p>{LONG}</p></div></form></body>", f"Title\n{LONG}"),
+    ("<body><form><p>Your name</p><input></form></body>", ""),
+    (f'<article><div class="post-header"><h1>Title</h1></div><p>{LONG}</p></article>', f"Title\n{LONG}"),
+    (f'<div class="page-header">The Site</div><div><p>{LONG}</p></div>', LONG),
+    (f'<article><section id="related-work"><p>{LONG}</p></section><p class="share-price">Up 3 %.</p></article>', f"{LONG}\nUp 3 %."),
+    (f'<article><p>{LONG}</p><div class="related-posts"><p>{LONG}</p></div><div class="share">Send</div></article>', LONG),
+    (f'<article><p>{LONG}</p><p>See <a href="/r">the full report of the town</a>.</p><p><a href="/n">Next story.</a></p></article>',
+     f"{LONG}\nSee the full report of the town."),
+])
+def test_text_is_kept_whatever_holds_it(page, text):
+    assert pages.main_text(page) == text
+
+
+def test_deep_nesting_takes_linear_time():
+    begun = time.process_time()
+    assert pages.main_text("<div><p>a</p>" * 50_000 + "</b></i>" * 50_000 + f"<p>{LONG}").endswith(LONG)
+    assert time.process_time() - begun < 20
+
+
 @pytest.mark.parametrize("page, text", [("", ""), ("plain text", "plain text"), ("<p>a < b</p>", "a < b"), ("<p>cut<a hre", "cut"),
                                         ("<main><p>one</div></p><p>two</main>", "one\ntwo"), ("<article></article>", "")])
 def test_odd_pages(page, text):

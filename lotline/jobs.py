@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline import schemas
-from lotline.operators import calendar, dimensions, quality, series, stats
+from lotline.operators import calendar, dimensions, places, quality, series, stats
 from lotline.plans import loads
 from lotline.plans.archive import Archive
 from lotline.plans.staging import STAGED_COLUMNS
@@ -589,6 +589,25 @@ def carpark_local_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.local_rainfall(a.history, a.weather, nearest)
 
 
+def rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free lots of each car park in wet hours against dry hours at the same time of day."""
+    return series.rain_effect(carpark_local_rainfall(spark, data_dir))
+
+
+def carpark_usage_groups(spark: SparkSession, data_dir: str, groups: int = 4) -> DataFrame:
+    """Car parks grouped by how full they are through the day."""
+    shared_dir(spark)  # the profiles are checkpointed there
+    return places.usage_groups(carpark_occupancy_rate(spark, data_dir), groups)
+
+
+def nearest_free_carparks(spark: SparkSession, data_dir: str, lot_type: str = "C", k: int = 3) -> DataFrame:
+    """The nearest other car parks with free lots, for a driver who finds one full."""
+    shared_dir(spark)  # places are checkpointed there
+    history = Archive(spark, data_dir).history.withColumn("load_date", F.to_date("batch_ts"))
+    latest = series.latest_of_all(series.latest_of_day(history).drop("load_date"))
+    return places.nearest_free(monthly_dimension_refresh(spark, data_dir), latest, lot_type, k)
+
+
 def latest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream availability arrivals, keeping a board of the latest free lots current."""
     root = run_dir(spark, "latest_availability")

@@ -332,6 +332,13 @@ def approx_distinct_carparks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_distinct_carparks(Archive(spark, data_dir).history)
 
 
+def monthly_availability_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of free lots per car park and month, from sketches that are stored day by day."""
+    wh = Warehouse(spark, run_dir(spark, "monthly_availability_quartiles"))
+    wh.write_days("daily_sketches", stats.daily_sketches(with_load_date(Archive(spark, data_dir).history)))
+    return stats.monthly_quartiles(wh.read("daily_sketches"))
+
+
 def repeated_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lot entries staged more than once in a tick, and how many distinct counts they carry."""
     return quality.repeated_reading_audit(Archive(spark, data_dir).history)

@@ -29,6 +29,7 @@ PARTITIONED = {
     "time": "load_date",
     "times_by_load": "load_date",
     "daily_carpark_partials": "load_date",
+    "daily_sketches": "load_date",
     "latest_by_day": "load_date",
 }
 _TRACE = ", region INT, batch_ts TIMESTAMP_NTZ, load_date DATE"
@@ -45,6 +46,7 @@ SCHEMAS = {
     "daily_carpark_stats": schemas.DAILY_STATS,
     "latest_by_day": schemas.LATEST_AVAILABILITY + ", load_date DATE",
     "latest_availability": schemas.LATEST_AVAILABILITY,
+    "daily_sketches": "carpark_id STRING, free_lots BINARY, ids BINARY, load_date DATE",
     "carpark": schemas.CARPARK_DIMENSION,
     "weather_stations": schemas.STATION_DIMENSION,
     "load_checks": schemas.CHECK_REPORT,

@@ -28,8 +28,7 @@ from lotline.llm.text import by_volume, sums, utf8, words
 FREQUENT = 1_000_000  # words whose counts go to every task, at most
 VOCABULARY = 2047  # words that the network knows by themselves, the end of a text included; more in a large corpus
 ROUNDS = 3  # times that the tasks' networks are averaged in a pass over the texts
-LEAST_TOKENS = 4_000_000  # a smaller corpus is passed over again, up to MOST_PASSES times
-MOST_PASSES = 4
+PASSES = 1  # over all training texts, whatever their number
 SLICE = 1 << 13  # weights averaged at a time
 END = ""  # no word is empty
 
@@ -65,9 +64,8 @@ def mean_weights(copies: pa.Table) -> pa.Table:
     return pa.table({"slice": copies["slice"][:1], "weights": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
-def train_network(network: Network, texts: DataFrame, known: Broadcast, size: int, n_tokens: int) -> None:
+def train_network(network: Network, texts: DataFrame, known: Broadcast, size: int, passes: int) -> None:
     """Fits ``network`` to all of ``texts`` (doc_id, text), which stay in their tasks."""
-    passes = int(np.clip(LEAST_TOKENS // max(1, n_tokens), 1, MOST_PASSES))
     for k in range(passes * ROUNDS):
         start = texts.sparkSession.sparkContext.broadcast(network)
         rate = 0.01 * (1 - 0.9 * k / (passes * ROUNDS))
@@ -89,7 +87,7 @@ def train_network(network: Network, texts: DataFrame, known: Broadcast, size: in
         start.unpersist()
 
 
-def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 5 = 1") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 5 = 1", passes: int = PASSES) -> DataFrame:
     """Scores of whole texts under a model of the documents that are not held out.
 
     Returns ``doc_id, held_out, n_tokens`` (words and the end), ``n_known``
@@ -97,7 +95,7 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
     probability by smoothed counts) and ``score`` (log10 probability by the
     recurrent network). Counts and the network's weights follow from all
     training documents, and the number of words that the network knows grows
-    with the square root of their tokens. A missing text is empty, that is its
+    with the square root of their tokens; it sees each text ``passes`` times. A missing text is empty, that is its
     end alone; a document without id is not held out; repeated rows count and
     are scored each.
     """
@@ -119,7 +117,7 @@ def score_documents(docs: DataFrame, held_out: str = "crc32(cast(doc_id as strin
 
     shared = spark.sparkContext.broadcast((known.slice(0, size), known, known_n))
     network = Network(np.append(known_n[:size], rest[0]))
-    train_network(network, seen, shared, size, of.n)
+    train_network(network, seen, shared, size, passes)
     model = spark.sparkContext.broadcast(network)
     rest_log, all_log = np.log10([rest[0] + 0.5 * (rest[1] + 1), of.n + 0.5 * (of.v + 1)])
 

@@ -177,3 +177,18 @@ def test_create_schema_and_insert_rows(spark, tmp_path):
     row = wh.read("temperature_events").collect()
     assert [(r.station_id, r.temperature) for r in row] == [("S21", 33.1)]
     assert spark.table("temperature_events").count() == 1
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, sf_small, tmp_path_factory):
+    """The archive with every table as a folder of files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for table in ("availability_lines", "availability_responses", "weather_responses", "carpark_info_responses"):
+        spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(2).write.parquet(f"{root}/{table}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", [jobs.incremental_daily_stats])
+def test_streams_read_tables_stored_as_folders(spark, sf_small, in_folders, job):
+    expected = bag(job(spark, sf_small))
+    assert expected and bag(job(spark, in_folders)) == expected

@@ -1,5 +1,6 @@
 """Loading landed availability CSV lines."""
 
+from lotline.plans.archive import Archive
 from lotline.sources import landing
 
 from .builders import lines_rows, t
@@ -72,3 +73,8 @@ def test_file_index(spark):
     assert (first.region, first.batch_ts, first.data_lines, first.is_latest) == (7, t("2024-01-01 00:00"), 2, False)
     assert idx[(name, t("2024-01-01 05:00:00"))].is_latest
     assert idx[("elsewhere/x.csv", t("2024-01-01 05:00:00"))].region is None
+
+
+def test_region_and_tick_are_read_once_per_copy(spark, sf_small):
+    plan = landing.load(Archive(spark, sf_small).availability_lines).rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("regexp_extract(file_name")

@@ -188,7 +188,7 @@ def in_folders(spark, sf_small, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("job", [jobs.incremental_daily_stats])
+@pytest.mark.parametrize("job", [jobs.incremental_daily_stats, jobs.stream_quarantine])
 def test_streams_read_tables_stored_as_folders(spark, sf_small, in_folders, job):
     expected = bag(job(spark, sf_small))
     assert expected and bag(job(spark, in_folders)) == expected

@@ -192,3 +192,7 @@ def in_folders(spark, sf_small, tmp_path_factory):
 def test_streams_read_tables_stored_as_folders(spark, sf_small, in_folders, job):
     expected = bag(job(spark, sf_small))
     assert expected and bag(job(spark, in_folders)) == expected
+
+
+def test_row_check_reads_stored_facts(spark, sf_small):
+    assert not any("availability_lines" in f for f in jobs.has_rows(spark, sf_small).inputFiles())

@@ -188,7 +188,7 @@ def in_folders(spark, sf_small, tmp_path_factory):
     return root
 
 
-@pytest.mark.parametrize("job", [jobs.incremental_daily_stats, jobs.stream_quarantine])
+@pytest.mark.parametrize("job", [jobs.incremental_daily_stats, jobs.stream_quarantine, jobs.tick_ingest])
 def test_streams_read_tables_stored_as_folders(spark, sf_small, in_folders, job):
     expected = bag(job(spark, sf_small))
     assert expected and bag(job(spark, in_folders)) == expected
@@ -196,3 +196,11 @@ def test_streams_read_tables_stored_as_folders(spark, sf_small, in_folders, job)
 
 def test_row_check_reads_stored_facts(spark, sf_small):
     assert not any("availability_lines" in f for f in jobs.has_rows(spark, sf_small).inputFiles())
+
+
+def test_export_reads_stored_history(spark, sf_small, monkeypatch):
+    seen = []
+    write = files.write_availability_csv
+    monkeypatch.setattr(files, "write_availability_csv", lambda staged, *a: seen.append(staged) or write(staged, *a))
+    jobs.availability_csv_export(spark, sf_small)
+    assert not any("availability_lines" in f for f in seen[0].inputFiles())

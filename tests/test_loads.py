@@ -204,3 +204,14 @@ def test_export_reads_stored_history(spark, sf_small, monkeypatch):
     monkeypatch.setattr(files, "write_availability_csv", lambda staged, *a: seen.append(staged) or write(staged, *a))
     jobs.availability_csv_export(spark, sf_small)
     assert not any("availability_lines" in f for f in seen[0].inputFiles())
+
+
+def test_files_are_written_by_several_tasks(spark, tmp_path):
+    hours = F.expr("timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01 00:00:00')")
+    readings = spark.range(40).select(
+        F.lit(1).alias("region"), F.lit("rainfall").alias("feed"), hours.alias("batch_ts"), hours.alias("date_time"),
+        F.lit("S1").alias("station_id"), F.col("id").cast("double").alias("value"))
+    files.write_weather_csv(readings, str(tmp_path / "weather"))
+    written = [p.name for p in (tmp_path / "weather").rglob("part-*.csv")]
+    assert len(written) == 40 and len({name.split("-")[1] for name in written}) > 1
+    assert files.read_weather_csv(spark, str(tmp_path / "weather")).count() == 40

@@ -1,5 +1,6 @@
 """Loading landed availability CSV lines."""
 
+from lotline import jobs
 from lotline.plans.archive import Archive
 from lotline.sources import landing
 
@@ -78,3 +79,8 @@ def test_file_index(spark):
 def test_region_and_tick_are_read_once_per_copy(spark, sf_small):
     plan = landing.load(Archive(spark, sf_small).availability_lines).rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("regexp_extract(file_name")
+
+
+def test_lines_are_parsed_by_compiled_steps(spark, sf_small):
+    plan = landing.load(Archive(spark, sf_small).availability_lines).rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction" not in plan

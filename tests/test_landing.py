@@ -81,6 +81,20 @@ def test_region_and_tick_are_read_once_per_copy(spark, sf_small):
     assert plan.index("Join") < plan.index("regexp_extract(file_name")
 
 
+def test_names_are_not_read_for_every_line(spark, sf_small):
+    steps = jobs.carpark_dimension(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert any("regexp_extract(file_name" in step for step in steps)
+    assert not any("regexp_extract(file_name" in step for step, table in zip(steps, steps[1:]) if "Relation" in table)
+
+
 def test_lines_are_parsed_by_compiled_steps(spark, sf_small):
     plan = landing.load(Archive(spark, sf_small).availability_lines).rows._jdf.queryExecution().optimizedPlan().toString()
     assert "lambdafunction" not in plan
+
+
+def test_lines_at_keeps_whole_files_of_the_ticks(spark):
+    names = ["zone01/carpark_20240101T000000.csv", "zone02/carpark_20240101T000000.csv",
+             "zone01/carpark_20240101T001000.csv", "elsewhere/carpark_20240101T000000.csv"]
+    rows = [r for k, name in enumerate(names) for r in lines_rows(name, "2024-01-01 00:01:00", [HEADER, "x", ""], 10 * k)]
+    ticks = spark.createDataFrame([(t("2024-01-01 00:00:00"),)], "batch_ts TIMESTAMP_NTZ")
+    assert sorted(r.line_id for r in landing.lines_at(_lines(spark, rows), ticks).collect()) == [0, 1, 2, 10, 11, 12]

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lotline.llm import phrases, prefixes, repeats, sketch
-from lotline.llm.tables import ship_package
+from lotline.llm.tables import ship_package, small_batches
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -155,3 +156,17 @@ def test_spilled_messages_come_back_in_order():
     for k in range(51):
         n = keys.count((k,))
         assert queue.take((k,)) == [n, 2 * n, 3 * n]
+
+
+def test_small_batches_hold_few_rows(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.record_batch({"n": pa.array([b.num_rows], pa.int64())})
+
+    def largest():
+        return max(r.n for r in spark.range(0, 3000, 1, 1).mapInArrow(sizes, "n long").collect())
+
+    before = largest()
+    with small_batches(spark):
+        assert largest() == 1000
+    assert largest() == before

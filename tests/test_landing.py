@@ -98,3 +98,33 @@ def test_lines_at_keeps_whole_files_of_the_ticks(spark):
     rows = [r for k, name in enumerate(names) for r in lines_rows(name, "2024-01-01 00:01:00", [HEADER, "x", ""], 10 * k)]
     ticks = spark.createDataFrame([(t("2024-01-01 00:00:00"),)], "batch_ts TIMESTAMP_NTZ")
     assert sorted(r.line_id for r in landing.lines_at(_lines(spark, rows), ticks).collect()) == [0, 1, 2, 10, 11, 12]
+
+
+def test_lines_that_look_plain_are_judged_like_others(spark):
+    lines = {"2024-02-29 00:00:00,A,C,1,2": None, "2023-02-29 00:00:00,A,C,1,2": "date_time", "2024-01-31 23:59:59,A,C,,": None,
+             "2024-13-01 00:00:00,A,C,1,2": "date_time", "2024-01-01 24:00:00,A,C,1,2": "date_time",
+             "2024-01-01 00:00:00,A,C,2147483647,2": None, "2024-01-01 00:00:00,A,C,2147483648,2": "count",
+             "2024-01-01 00:00:00,A,C,1.5,2": "count", "2024-01-01 00:00:00,,,+1,-2": None, "2024-01-01 00:00:00,A,C,1": "fields"}
+    names = {f"zone01/carpark_20240101T00{k:02d}00.csv": line for k, line in enumerate(lines)}
+    rows = _lines(spark, [r for k, (name, line) in enumerate(names.items())
+                          for r in lines_rows(name, "2024-01-01 00:01:00", [HEADER, "2024-01-01 00:00:00,A,C,1,2", line], 10 * k)])
+    rejected = {r.file_name: r.reason for r in landing.rejected_copies(rows).collect()}
+    assert {line: rejected.get(name) for name, line in names.items()} == lines
+    for keep in (False, True):
+        accepted = {r.file_name for r in landing.load(rows, keep=keep).rows.collect()}
+        assert accepted == {name for name, line in names.items() if lines[line] is None}
+
+
+def test_rejected_copies_parse_a_line_once(spark, sf_small):
+    plan = landing.rejected_copies(Archive(spark, sf_small).availability_lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
+def test_history_reads_lines_once_more_after_they_are_judged(spark, sf_small):
+    plan = jobs.availability_history(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in step and "line_no" in step for step in plan.splitlines()) == 1
+
+
+def test_response_bodies_are_dealt_out_before_they_are_parsed(spark, sf_small):
+    plan = jobs.availability_json_load(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("from_json") < plan.index("RepartitionByExpression")

@@ -96,6 +96,14 @@ def test_collocations_of_nothing(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
+def test_marks_are_sent_compressed():
+    marks = np.zeros((sketch.ROWS, 1 << 17), np.uint8)
+    marks[:, ::1000] = 5
+    sent = sketch.compressed(marks)
+    assert len(sent) < marks.nbytes / 20
+    assert np.array_equal(sketch.restored(sent, 20), marks)
+
+
 def test_sketch_loses_no_frequent_key(spark):
     rng = np.random.default_rng(1)
     keys = rng.integers(0, 1 << 62, 3000, np.uint64)
